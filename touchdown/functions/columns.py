@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchdown.schemas import MEASURES, SENTINEL
 
-# Unicode white space at either end: spaces, tabs, no-break spaces and the rest.
-_EDGE_SPACE = r"^[\s\p{Z}\x{0085}\x{FEFF}]+|[\s\p{Z}\x{0085}\x{FEFF}]+$"
+# Unicode white space (the White_Space property) at either end: spaces, tabs,
+# line breaks, no-break spaces and the other Unicode spaces.
+_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
 def strip_whitespace(c) -> Column:

@@ -116,10 +116,13 @@ def proximity(
         airport_points(airports),
         float(max(radii)),
     )
-    return (
-        pairs.select(*keep, "airport", "distance_km", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_km"))
-        .where(F.col("distance_km") <= F.col("radius_km"))
-        .select(*keep, "airport", F.col("radius_km").cast("bigint").alias("radius_km"), "distance_km")
+    # The radii that hold the record fan out as a generator, not as a filter over
+    # the distance chain, which keeps Catalyst's constraint inference small.
+    holding = F.filter(
+        F.array(*[F.lit(r).cast("bigint") for r in radii]), lambda r: r >= F.col("distance_km")
+    )
+    return pairs.select(*keep, "airport", "distance_km", F.explode(holding).alias("radius_km")).select(
+        *keep, "airport", "radius_km", "distance_km"
     )
 
 
@@ -140,8 +143,8 @@ def density(
     if by:
         return counts
     grid = airports.select(
-        "airport", F.explode(F.array(*[F.lit(int(r)) for r in radii])).cast("bigint").alias("radius_km")
-    )
+        "airport", F.explode(F.array(*[F.lit(int(r)) for r in radii])).alias("radius_km")
+    ).select("airport", F.col("radius_km").cast("bigint").alias("radius_km"))
     return grid.join(counts, ["airport", "radius_km"], "left").select(
         "airport", "radius_km", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
     )
