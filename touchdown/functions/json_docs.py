@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# White space that JSON allows around a value.
+_JSON_SPACE = " \t\r\n"
 
 
 def parse_object(body) -> tuple[Column, Column]:
@@ -18,7 +19,7 @@ def parse_object(body) -> tuple[Column, Column]:
     complete object then fails, trailing text does not.
     """
     body = F.col(body) if isinstance(body, str) else body
-    text = F.regexp_replace(body, _OUTER_SPACE, "")
+    text = F.btrim(body, F.lit(_JSON_SPACE))
     value = F.try_parse_json(text)
     # A value that spans the whole text and ends in '}' can only be an object.
     complete = F.coalesce(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from touchdown.functions.columns import strip_whitespace
 from touchdown.functions.geodesy import valid_position, with_geodesic_km, within_km
+from touchdown.sources.store import spread
 from touchdown.schemas import (
     APPROACH_RADIUS_KM,
     LANDING_RADIUS_KM,
@@ -107,7 +108,7 @@ def near_airports(
     ``airport_points``).  Rows without a valid position pair with nothing."""
     g = F.lit(GRID_DEGREES)
     cells = _airport_cells(airports, radius_km)
-    located = rows.where(valid_position(lat, lon)).select(
+    located = spread(rows.where(valid_position(lat, lon))).select(
         "*",
         F.floor(F.col(lat) / g).alias("cell_y"),
         F.floor(F.col(lon) / g).alias("cell_x"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchdown.operators.weather import earliest_observations
 from touchdown.sources.snapshots import flatten_states, parse_snapshot_files
+from touchdown.sources.store import materialize, spread
 from touchdown.sources.tables import read_table
 from touchdown.sources.weather_docs import parse_weather_documents, weather_entries
 
@@ -23,7 +25,12 @@ def aircraft_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_snapshot_files(read_table(spark, folder, "snapshot_files"))
+    """The stored poll documents parsed once and checkpointed, without their
+    text but with a digest of it.  Every later use (quarantine, states,
+    profile) reads the typed result instead of parsing again."""
+    files = spread(read_table(spark, folder, "snapshot_files"))
+    files = files.withColumn("body_digest", F.concat(F.md5("body"), F.sha1("body")))
+    return materialize(parse_snapshot_files(files).drop("body"))
 
 
 def snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +39,7 @@ def snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_weather_documents(read_table(spark, folder, "weather_captures"))
+    return parse_weather_documents(spread(read_table(spark, folder, "weather_captures")))
 
 
 def capture_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +58,7 @@ def weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_weather_documents(read_table(spark, folder, "station_feed"))
+    return parse_weather_documents(spread(read_table(spark, folder, "station_feed")))
 
 
 def feed_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,10 +51,10 @@ def snapshot_file_stats(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_snapshot_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Poll times stored in more than one accepted file; distinct_bodies tells
     identical copies (1) from differing ones.  Bodies are compared through a
-    128-bit digest so that no document text is shuffled."""
+    288-bit digest (MD5 and SHA-1) so that no document text is shuffled."""
     parsed = inputs.parsed_snapshots(spark, folder).where(F.col("accepted"))
     return (
-        parsed.select("snapshot_time", "file_name", F.concat(F.md5("body"), F.sha1("body")).alias("digest"))
+        parsed.select("snapshot_time", "file_name", F.col("body_digest").alias("digest"))
         .groupBy("snapshot_time")
         .agg(
             F.count(F.lit(1)).alias("files"),

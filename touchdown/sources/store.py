@@ -110,8 +110,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the session's
-    checkpoint folder.  Later stages restart from it after a lost executor, and
-    their plans stay small instead of repeating every upstream step."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it as Parquet into a new folder
+    beside the session's checkpoints and reading it back.  Later stages
+    restart from it after a lost executor, and their plans stay small instead
+    of repeating every upstream step.  Unlike ``checkpoint()``, the rows are
+    computed once and stored columnar and compressed.  The folders are scratch
+    space: the job never deletes them, the cluster's retention does."""
+    path = scratch_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small table at least the session's default parallelism before
+    CPU-heavy per-row work (such as parsing whole documents).  A large table
+    already has one partition per file split and is left alone, so its rows
+    are not shuffled."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
