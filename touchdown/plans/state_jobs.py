@@ -9,7 +9,7 @@ from touchdown.operators import quality
 from touchdown.plans import inputs
 from touchdown.schemas import POLL_BOX
 from touchdown.sources.snapshots import flatten_states, rejected_snapshot_files
-from touchdown.sources.store import TableStore
+from touchdown.sources.store import TableStore, materialize
 
 
 def build_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,3 +153,17 @@ def duplicate_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def callsign_forms(spark: SparkSession, folder: str) -> DataFrame:
     return quality.callsign_forms(inputs.aircraft_states(spark, folder))
+
+
+def write_snapshot_captures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Pack the state table into one poll envelope per snapshot time and append
+    each as a JSON capture document (null fields kept) under ``target``
+    (default: the warehouse's snapshot capture folder).  The states job reads
+    them back.  Returns label, snapshot_time and aircraft_count per document."""
+    from touchdown.sources.captures import snapshot_documents, write_documents
+    from touchdown.sources.snapshots import pack_snapshots
+
+    target = target or TableStore(spark).path("snapshot_captures")
+    docs = materialize(snapshot_documents(pack_snapshots(inputs.aircraft_states(spark, folder))))
+    write_documents(docs, target)
+    return docs.select("label", "snapshot_time", "aircraft_count")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchdown.operators import weather as wx
 from touchdown.plans import inputs
 from touchdown.schemas import DEFAULT_AIRPORT, MEASURES, WEATHER_COLUMNS
-from touchdown.sources.store import TableStore
+from touchdown.sources.store import TableStore, materialize
 from touchdown.sources.weather_docs import rejected_documents, weather_entries
 
 WEATHER_ORDER = ["airport", "weather_time"]
@@ -106,3 +106,20 @@ def validate_weather_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("station_feed").alias("source"), F.col("fetch_id").cast("string").alias("document"), "reason"
     )
     return captures.unionByName(feed)
+
+
+def write_weather_captures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Turn each parseable station-feed response into an airport-keyed weather
+    capture document and append it under ``target`` (default: the warehouse's
+    weather capture folder); unparseable responses are quarantined.  The
+    weather job reads the documents back.  Returns fetch_id, label, hours and
+    entries per written document."""
+    from touchdown.sources.captures import relabelled_feed_documents, write_documents
+
+    store = TableStore(spark)
+    target = target or store.path("weather_captures")
+    parsed = inputs.parsed_feed(spark, folder)
+    store.write("feed_quarantine", rejected_documents(parsed, "fetch_id"))
+    docs = materialize(relabelled_feed_documents(parsed, inputs.airports(spark, folder)))
+    write_documents(docs, target)
+    return docs.select("fetch_id", "label", "hours", "entries")

@@ -16,12 +16,17 @@ def read_capture_folder(spark: SparkSession, path: str, glob: str = "*.json") ->
     file_name, received_at (the file's modification time) and body (the whole
     text).  Whole files cannot be split, so each file is one task input; keep
     captures small and compact them into tables early."""
+    # Documents written by this library sit in folders named capture=<name>;
+    # that name, not the writer's part-file name, orders them.
+    folder_name = F.regexp_extract(F.col("_metadata.file_path"), r"capture=([^/]+)/[^/]*$", 1)
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(path, wholetext=True)
         .select(
-            F.col("_metadata.file_name").alias("file_name"),
+            F.when(folder_name != "", F.concat(folder_name, F.lit(".json")))
+            .otherwise(F.col("_metadata.file_name"))
+            .alias("file_name"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("body"),
         )
