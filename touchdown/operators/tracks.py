@@ -266,7 +266,11 @@ def summarize_approaches(points: DataFrame, order: Sequence[str] = ("snapshot_ti
         F.max_by("baro_altitude", air_pos).alias("last_airborne_altitude"),
         F.min_by("velocity", air_pos).alias("start_velocity"),
         F.max_by("velocity", air_pos).alias("last_airborne_velocity"),
-        F.avg(F.when(air, F.nanvl(F.col("vertical_rate"), F.lit(None).cast("double")))).alias(
-            "mean_vertical_rate"
-        ),
+        # Averaged as an exact decimal so the result does not depend on how rows
+        # are split over tasks (a double sum depends on the order of addition).
+        F.avg(
+            F.when(air, F.nanvl(F.col("vertical_rate"), F.lit(None).cast("double"))).cast("decimal(30,12)")
+        )
+        .cast("double")
+        .alias("mean_vertical_rate"),
     ).withColumn("duration_seconds", F.col("landing_time") - F.col("start_time"))

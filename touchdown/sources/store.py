@@ -37,7 +37,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="touchdown-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return spark.sparkContext.getCheckpointDir() or local
 
 
@@ -126,6 +125,8 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy per-row work (such as parsing whole documents).  A large table
     already has one partition per file split and is left alone, so its rows
     are not shuffled."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
