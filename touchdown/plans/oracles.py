@@ -1,9 +1,67 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over the
 input tables registered as views under their own names.  Tests compare the
-Spark jobs with these."""
+Spark jobs with these.  Jobs that need the ellipsoidal distance or JSON
+document parsing have no entry here; brute-force and round-trip tests cover
+them instead."""
 
 from __future__ import annotations
 
+# States inside the polling box, edges included; NaN coordinates are outside.
+STATES_IN_POLLING_BOX_SQL = """
+SELECT record_id, snapshot_time, icao24, latitude, longitude
+FROM aircraft_states
+WHERE latitude BETWEEN 36.9 AND 42.2 AND longitude BETWEEN -9.6 AND -6.0
+  AND NOT isnan(latitude) AND NOT isnan(longitude)
+"""
+
+# The quality profile of the flat state table.
+STATE_PROFILE_SQL = """
+SELECT count(DISTINCT snapshot_time) AS snapshots,
+       count(*) AS records,
+       count(DISTINCT icao24) + max(CASE WHEN icao24 IS NULL THEN 1 ELSE 0 END) AS unique_aircraft,
+       count(*) FILTER (WHERE on_ground) AS on_ground,
+       count(*) FILTER (WHERE NOT on_ground) AS airborne,
+       count(*) FILTER (WHERE latitude IS NULL) AS missing_latitude,
+       count(*) FILTER (WHERE longitude IS NULL) AS missing_longitude,
+       count(*) FILTER (WHERE callsign IS NULL) AS missing_callsign,
+       count(*) FILTER (WHERE velocity IS NULL) AS missing_velocity,
+       count(*) FILTER (WHERE vertical_rate IS NULL) AS missing_vertical_rate,
+       count(*) FILTER (WHERE vertical_rate IS NULL AND on_ground) AS missing_vertical_rate_ground,
+       count(*) FILTER (WHERE vertical_rate IS NULL AND NOT on_ground) AS missing_vertical_rate_airborne
+FROM aircraft_states
+"""
+
+# The quality profile per UTC day of snapshot_time.
+DAILY_STATE_PROFILE_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(snapshot_time / 86400) AS INTEGER) AS day,
+       count(*) AS records,
+       count(DISTINCT icao24) AS aircraft,
+       count(*) FILTER (WHERE on_ground) AS on_ground,
+       count(*) FILTER (WHERE NOT on_ground) AS airborne,
+       count(*) FILTER (WHERE latitude IS NULL) AS missing_position,
+       count(*) FILTER (WHERE callsign IS NULL) AS missing_callsign,
+       count(*) FILTER (WHERE vertical_rate IS NULL) AS missing_vertical_rate
+FROM aircraft_states
+GROUP BY 1
+"""
+
+# Raw callsign spellings with their form trimmed of Unicode white space at both ends.
+CALLSIGN_FORMS_SQL = r"""
+SELECT callsign,
+       regexp_replace(callsign,
+         '^[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]+|[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]+$',
+         '', 'g') AS trimmed,
+       count(*) AS rows
+FROM aircraft_states
+GROUP BY callsign
+"""
+
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return {
+        "states_in_bbox": STATES_IN_POLLING_BOX_SQL,
+        "profile_states": STATE_PROFILE_SQL,
+        "daily_profile": DAILY_STATE_PROFILE_SQL,
+        "callsign_forms": CALLSIGN_FORMS_SQL,
+    }
