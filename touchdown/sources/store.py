@@ -76,6 +76,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def exists(self, name: str) -> bool:
+        fs, base = _fs(self.spark, self.path(name))
+        return bool(fs.exists(base))
+
     def latest(self, name: str) -> str | None:
         fs, base = _fs(self.spark, self.path(name))
         if not fs.exists(base):

@@ -108,22 +108,29 @@ def run_weather_stream(captures: DataFrame, store: TableStore, checkpoint: str)
 
 def run_density_stream(files: DataFrame, airports: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Running airborne counts per airport and radius over a stream of poll
-    documents, kept in the checkpointed state store (nine keys)."""
+    documents.  Each micro-batch counts its own documents with a plain batch
+    plan and stores the nine partial counts under its batch id (a replayed
+    batch overwrites its own folder); the running total is their sum."""
     spark = files.sparkSession
-    states = flatten_states(parse_snapshot_files(files))
-    counts = proximity(states, airports, keep=()).groupBy("airport", "radius_km").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    airports = airports.select("airport", "latitude", "longitude").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write("stream_density", batch)
+        states = flatten_states(parse_snapshot_files(batch).drop("body"))
+        counts = proximity(states, airports, keep=()).groupBy("airport", "radius_km").agg(
+            F.count(F.lit(1)).alias("records")
+        )
+        counts.write.mode("overwrite").parquet(f"{store.path('stream_density')}/batch={batch_id}")
 
-    _run(counts, checkpoint, handle, output_mode="complete")
-    found = store.latest("stream_density")
-    current = spark.read.parquet(found) if found else spark.createDataFrame([], "airport string, radius_km bigint, records bigint")
+    _run(files, checkpoint, handle)
+    airports.unpersist()
     grid = airports.select("airport", F.explode(F.array(*[F.lit(int(r)) for r in DENSITY_RADII_KM])).alias("radius_km"))
     grid = grid.select("airport", F.col("radius_km").cast("bigint").alias("radius_km"))
-    return grid.join(current, ["airport", "radius_km"], "left").select(
+    if store.exists("stream_density"):
+        partial = spark.read.parquet(store.path("stream_density"))
+        totals = partial.groupBy("airport", "radius_km").agg(F.sum("records").alias("records"))
+    else:
+        totals = spark.createDataFrame([], "airport string, radius_km bigint, records bigint")
+    return grid.join(totals, ["airport", "radius_km"], "left").select(
         "airport", "radius_km", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
     )
 
