@@ -82,6 +82,8 @@ def _airport_cells(airports: DataFrame, radius_km: float) -> DataFrame:
     g = F.lit(GRID_DEGREES)
     return (
         airports.where(valid_position("airport_latitude", "airport_longitude"))
+        .withColumn("airport_dlat", dlat)
+        .withColumn("airport_dlon", dlon)
         .withColumn(
             "cell_y",
             F.explode(F.sequence(F.floor((lat - dlat) / g), F.floor((lat + dlat) / g))),
@@ -113,11 +115,18 @@ def near_airports(
         F.floor(F.col(lat) / g).alias("cell_y"),
         F.floor(F.col(lon) / g).alias("cell_x"),
     )
-    pairs = located.join(cells, ["cell_y", "cell_x"]).where(
-        within_km(lat, lon, "airport_latitude", "airport_longitude", radius_km)
+    # A box around each airport (plain arithmetic) rules out most rows of a cell
+    # before the trigonometric test.
+    in_box = (F.abs(F.col(lat) - F.col("airport_latitude")) <= F.col("airport_dlat")) & (
+        F.abs(F.col(lon) - F.col("airport_longitude")) <= F.col("airport_dlon")
+    )
+    pairs = (
+        located.join(cells, ["cell_y", "cell_x"])
+        .where(in_box)
+        .where(within_km(lat, lon, "airport_latitude", "airport_longitude", radius_km))
     )
     pairs = with_geodesic_km(pairs, distance, lat, lon, "airport_latitude", "airport_longitude")
-    return pairs.drop("cell_y", "cell_x", "airport_latitude", "airport_longitude")
+    return pairs.drop("cell_y", "cell_x", "airport_latitude", "airport_longitude", "airport_dlat", "airport_dlon")
 
 
 def track_points(
