@@ -70,7 +70,12 @@ def approach_stages(
     are checkpointed: both feed several later joins, and a checkpoint is also
     where a long job resumes after losing executors."""
     order = list(order)
-    pts = track_points(states, airport_points(airports, codes), rules.approach_km)
+    # Only the columns the rules read travel on: the scan prunes the rest, and the
+    # materialized points stay narrow.
+    used = dict.fromkeys(
+        [*order, "icao24", "callsign", "latitude", "longitude", "on_ground", "baro_altitude", "velocity", "vertical_rate"]
+    )
+    pts = track_points(states.select(*used), airport_points(airports, codes), rules.approach_km)
     if materialize_steps:
         pts = materialize(pts)
     sess = sessionize(pts, order=order, gap_seconds=rules.gap_seconds, chunk_seconds=rules.chunk_seconds)
