@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.conftest import data_dir
-from touchdown.plans import state_jobs
+from touchdown.plans import inputs, state_jobs
 from touchdown.plans.oracles import reference_sql
 
 JOBS = {
@@ -15,6 +15,7 @@ JOBS = {
     "profile_states": state_jobs.profile_states,
     "daily_profile": state_jobs.daily_profile,
     "callsign_forms": state_jobs.callsign_forms,
+    "build_weather": inputs.weather,
 }
 
 
@@ -22,7 +23,10 @@ def _norm(v):
     if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
         return v.date()
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        if math.isnan(v):
+            return None
+        # pandas turns nullable integer columns into floats; compare integral values as ints.
+        return int(v) if v.is_integer() else round(v, 9)
     return v
 
 
@@ -31,7 +35,7 @@ def _norm(v):
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     con = duckdb.connect()
-    for table in ("aircraft_states", "airports"):
+    for table in ("aircraft_states", "airports", "weather_captures"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     want_df = con.execute(reference_sql()[name]).fetchdf()
     got_df = JOBS[name](spark, folder).toPandas()

@@ -58,10 +58,43 @@ GROUP BY callsign
 
 
 
+# The hourly weather table: per airport and hour, the non-null entry of the
+# capture whose file name sorts first; empty objects give all-null rows.
+HOURLY_WEATHER_SQL = """
+WITH docs AS (
+  SELECT file_name, CAST(body AS JSON) AS j FROM weather_captures WHERE json_valid(body)
+), hours AS (
+  SELECT file_name, j, unnest(json_keys(j)) AS hour FROM docs
+), hour_objects AS (
+  SELECT file_name, hour, json_extract(j, '$."' || hour || '"') AS o FROM hours
+), entries AS (
+  SELECT file_name, hour, o, unnest(json_keys(o)) AS airport FROM hour_objects
+), observations AS (
+  SELECT file_name, hour, airport, json_extract(o, '$."' || airport || '"') AS v FROM entries
+), candidates AS (
+  SELECT file_name, strptime(hour, '%Y-%m-%dT%H:%M') AS weather_time, airport,
+         CAST(json_extract(v, '$.intensidadeVentoKM') AS DOUBLE) AS intensidadeVentoKM,
+         CAST(json_extract(v, '$.temperatura') AS DOUBLE) AS temperatura,
+         CAST(json_extract(v, '$.radiacao') AS DOUBLE) AS radiacao,
+         CAST(json_extract(v, '$.idDireccVento') AS BIGINT) AS idDireccVento,
+         CAST(json_extract(v, '$.precAcumulada') AS DOUBLE) AS precAcumulada,
+         CAST(json_extract(v, '$.intensidadeVento') AS DOUBLE) AS intensidadeVento,
+         CAST(json_extract(v, '$.humidade') AS DOUBLE) AS humidade,
+         CAST(json_extract(v, '$.pressao') AS DOUBLE) AS pressao
+  FROM observations WHERE json_type(v) = 'OBJECT'
+)
+SELECT weather_time, airport, intensidadeVentoKM, temperatura, radiacao, idDireccVento,
+       precAcumulada, intensidadeVento, humidade, pressao
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY airport, weather_time ORDER BY file_name) = 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "states_in_bbox": STATES_IN_POLLING_BOX_SQL,
         "profile_states": STATE_PROFILE_SQL,
         "daily_profile": DAILY_STATE_PROFILE_SQL,
         "callsign_forms": CALLSIGN_FORMS_SQL,
+        "build_weather": HOURLY_WEATHER_SQL,
     }
