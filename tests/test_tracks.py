@@ -87,11 +87,14 @@ def test_sessions_do_not_depend_on_chunking(spark):
     airports = _airports(spark)
     cols = ["airport", "icao24", "callsign", "snapshot_time", "record_id", "time_gap", "session", "previous_on_ground"]
 
-    def sessions(chunk):
-        st = approach_stages(states, airports, rules=ApproachRules(chunk_seconds=chunk))
+    def sessions(chunk, max_rows=200_000):
+        st = approach_stages(states, airports, rules=ApproachRules(chunk_seconds=chunk, max_chunk_rows=max_rows))
         return sorted(tuple(r) for r in st.sessions.select(*cols).collect())
 
-    assert sessions(60) == sessions(10**9) == sessions(3600)
+    base = sessions(10**9)
+    assert sessions(60) == base and sessions(3600) == base
+    # Hot chunks cut by row count: every period with more than one row is split.
+    assert sessions(3600, max_rows=1) == base and sessions(10**9, max_rows=2) == base
 
 
 def test_empty_input_gives_typed_empty_table(spark):

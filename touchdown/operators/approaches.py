@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchdown.operators.numbering import dense_ids
 from touchdown.sources.store import materialize
 from touchdown.operators.tracks import (
+    MAX_CHUNK_ROWS,
     airport_points,
     approach_points,
     landing_candidates,
@@ -40,6 +41,7 @@ class ApproachRules:
     landing_km: float = LANDING_RADIUS_KM
     gap_seconds: int = SESSION_GAP_SECONDS
     chunk_seconds: int = TRACK_CHUNK_SECONDS
+    max_chunk_rows: int = MAX_CHUNK_ROWS
 
 
 @dataclass
@@ -78,7 +80,13 @@ def approach_stages(
     pts = track_points(states.select(*used), airport_points(airports, codes), rules.approach_km)
     if materialize_steps:
         pts = materialize(pts)
-    sess = sessionize(pts, order=order, gap_seconds=rules.gap_seconds, chunk_seconds=rules.chunk_seconds)
+    sess = sessionize(
+        pts,
+        order=order,
+        gap_seconds=rules.gap_seconds,
+        chunk_seconds=rules.chunk_seconds,
+        max_chunk_rows=rules.max_chunk_rows,
+    )
     if materialize_steps:
         sess = materialize(sess)
     cands = landing_candidates(sess, rules.landing_km)

@@ -34,6 +34,9 @@ from touchdown.schemas import (
     TRACK_CHUNK_SECONDS,
 )
 
+# A (track, chunk) with more rows than this is split into shorter chunks.
+MAX_CHUNK_ROWS = 200_000
+
 # Side of a grid cell, degrees, for the airport join.
 GRID_DEGREES = 0.5
 
@@ -148,6 +151,7 @@ def sessionize(
     order: Sequence[str] = ("snapshot_time", "record_id"),
     gap_seconds: int = SESSION_GAP_SECONDS,
     chunk_seconds: int = TRACK_CHUNK_SECONDS,
+    max_chunk_rows: int = MAX_CHUNK_ROWS,
 ) -> DataFrame:
     """Number sessions within each track.
 
@@ -159,7 +163,33 @@ def sessionize(
     keys, order = list(keys), list(order)
     t = F.col(order[0])
     gap = F.lit(gap_seconds)
-    chunked = points.withColumn("__chunk", F.floor(t / F.lit(chunk_seconds)))
+    # A chunk is one period of ``chunk_seconds``; a (track, period) holding more
+    # than ``max_chunk_rows`` rows is cut into equal sub-periods sized to its
+    # count.  Only those hot pairs are broadcast: there are at most
+    # rows / max_chunk_rows of them.  Chunk ids are the start second, so they
+    # sort in time and equal times always share a chunk.
+    period = F.floor(t / F.lit(chunk_seconds))
+    hot = (
+        points.groupBy(*keys, period.alias("__period"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > F.lit(max_chunk_rows))
+        .select(
+            *keys,
+            "__period",
+            F.greatest(
+                F.lit(1).cast("bigint"),
+                F.ceil(F.lit(chunk_seconds).cast("bigint") * F.lit(max_chunk_rows).cast("bigint") / F.col("__n")),
+            ).alias("__width"),
+        )
+    )
+    start = F.col("__period") * F.lit(chunk_seconds).cast("bigint")
+    width = F.coalesce(F.col("__width"), F.lit(chunk_seconds).cast("bigint"))
+    chunked = (
+        points.withColumn("__period", period)
+        .join(F.broadcast(hot), [*keys, "__period"], "left")
+        .withColumn("__chunk", start + F.floor((t - start) / width) * width)
+        .drop("__period", "__width")
+    )
     w_chunk = Window.partitionBy(*keys, "__chunk").orderBy(*order)
     local = (
         chunked.withColumn("__prev_t", F.lag(t).over(w_chunk))
