@@ -7,7 +7,8 @@ import duckdb
 import pytest
 
 from tests.conftest import data_dir
-from touchdown.plans import inputs, state_jobs
+from touchdown.operators import weather as wx
+from touchdown.plans import inputs, state_jobs, weather_jobs
 from touchdown.plans.oracles import reference_sql
 
 JOBS = {
@@ -16,6 +17,10 @@ JOBS = {
     "daily_profile": state_jobs.daily_profile,
     "callsign_forms": state_jobs.callsign_forms,
     "build_weather": inputs.weather,
+    "weather_airports": weather_jobs.weather_airports,
+    "weather_for_airport": weather_jobs.weather_for_airport,
+    "build_weather_sentinel_null": lambda spark, folder: wx.clean_sentinels(inputs.weather(spark, folder)),
+    "weather_sentinel_counts": weather_jobs.weather_sentinel_counts,
 }
 
 

@@ -90,6 +90,39 @@ QUALIFY row_number() OVER (PARTITION BY airport, weather_time ORDER BY file_name
 """
 
 
+_MEASURES = ["intensidadeVentoKM", "temperatura", "radiacao", "idDireccVento",
+             "precAcumulada", "intensidadeVento", "humidade", "pressao"]
+
+# Airports the hourly weather covers, with hour counts and first and last hours.
+WEATHER_AIRPORTS_SQL = f"""
+WITH w AS ({HOURLY_WEATHER_SQL})
+SELECT airport, count(*) AS hours, min(weather_time) AS first_hour, max(weather_time) AS last_hour
+FROM w GROUP BY airport
+"""
+
+# The hourly weather of Lisbon without the airport column.
+LISBON_WEATHER_SQL = f"""
+WITH w AS ({HOURLY_WEATHER_SQL})
+SELECT weather_time, {", ".join(_MEASURES)} FROM w WHERE airport = 'LIS'
+"""
+
+# The hourly weather with the -99 sentinel turned into null.
+WEATHER_WITHOUT_SENTINELS_SQL = f"""
+WITH w AS ({HOURLY_WEATHER_SQL})
+SELECT weather_time, airport,
+       {", ".join(f"CASE WHEN {m} = -99 THEN NULL ELSE {m} END AS {m}" for m in _MEASURES)}
+FROM w
+"""
+
+# -99 sentinels and present values per airport and measure.
+SENTINEL_COUNTS_SQL = f"""
+WITH w AS ({HOURLY_WEATHER_SQL})
+{" UNION ALL ".join(
+    f"SELECT airport, '{m}' AS measure, count(*) FILTER (WHERE {m} = -99) AS sentinels, count({m}) AS present FROM w GROUP BY airport"
+    for m in _MEASURES)}
+"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "states_in_bbox": STATES_IN_POLLING_BOX_SQL,
@@ -97,4 +130,8 @@ def reference_sql() -> dict[str, str]:
         "daily_profile": DAILY_STATE_PROFILE_SQL,
         "callsign_forms": CALLSIGN_FORMS_SQL,
         "build_weather": HOURLY_WEATHER_SQL,
+        "weather_airports": WEATHER_AIRPORTS_SQL,
+        "weather_for_airport": LISBON_WEATHER_SQL,
+        "build_weather_sentinel_null": WEATHER_WITHOUT_SENTINELS_SQL,
+        "weather_sentinel_counts": SENTINEL_COUNTS_SQL,
     }
