@@ -58,6 +58,19 @@ GROUP BY callsign
 
 
 
+# Aircraft reported more than once at one poll time (raw callsign, null equal to
+# null), with the number of distinct rows ignoring record_id.
+DUPLICATE_STATES_SQL = """
+SELECT icao24, callsign, snapshot_time, count(*) AS rows,
+       count(DISTINCT (origin_country, time_position, last_contact, longitude, latitude, baro_altitude,
+                       on_ground, velocity, true_track, vertical_rate, sensors, geo_altitude, squawk,
+                       spi, position_source, category)) AS distinct_rows,
+       min(record_id) AS first_record_id
+FROM aircraft_states
+GROUP BY icao24, callsign, snapshot_time
+HAVING count(*) > 1
+"""
+
 # The hourly weather table: per airport and hour, the non-null entry of the
 # capture whose file name sorts first; empty objects give all-null rows.
 HOURLY_WEATHER_SQL = """
@@ -129,6 +142,7 @@ def reference_sql() -> dict[str, str]:
         "profile_states": STATE_PROFILE_SQL,
         "daily_profile": DAILY_STATE_PROFILE_SQL,
         "callsign_forms": CALLSIGN_FORMS_SQL,
+        "duplicate_states": DUPLICATE_STATES_SQL,
         "build_weather": HOURLY_WEATHER_SQL,
         "weather_airports": WEATHER_AIRPORTS_SQL,
         "weather_for_airport": LISBON_WEATHER_SQL,
