@@ -106,7 +106,7 @@ def ordered(found: np.ndarray, sketch: np.ndarray) -> np.ndarray:
 def _prefixes(n: int, percent: int, sketch):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, tokens = [], []
+            nodes, tokens, sizes = [], [], []
             for text in utf8(batch.column("text")):
                 found = shingles(text.as_py(), n)
                 if len(found):
@@ -114,8 +114,9 @@ def _prefixes(n: int, percent: int, sketch):
                     prefix = ordered(found, sketch.value)[: len(found) - least_shared(len(found), percent) + 1]
                     tokens.append(prefix)
                     nodes.append(np.full(len(prefix), node, np.uint64))
+                    sizes.append(np.full(len(prefix), len(found), np.int32))
             if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(tokens))), pa.array(signed(np.concatenate(nodes)))], ["token", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(tokens))), pa.array(signed(np.concatenate(nodes))), pa.array(np.concatenate(sizes))], ["token", "node", "size"])
 
     return prefixes
 
@@ -200,35 +201,41 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     sketch = spark.sparkContext.broadcast(_sketch(profiles))
 
     # Shingles that stand in the prefixes of several different sets.
-    postings = scratch.keep("postings", texts.mapInArrow(_prefixes(n, percent, sketch), "token bigint, node bigint"))
+    postings = scratch.keep("postings", texts.mapInArrow(_prefixes(n, percent, sketch), "token bigint, node bigint, size int"))
     shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
     met = scratch.keep("met", postings.join(shared, "token", "left_semi").distinct())
     scratch.drop("postings")
     buckets = met.groupBy("token").agg(F.count(F.lit(1)).alias("members"))
     # A node's place among the members of a bucket is its hash, the same in every bucket.
     place = (F.xxhash64("node").cast("double") / 2.0**64 + 0.5).alias("place")
-    met = scratch.keep("buckets", met.join(buckets, "token").select("token", "node", "members", place))
+    met = scratch.keep("buckets", met.join(buckets, "token").select("token", "node", "size", "members", place))
     largest = met.agg(F.max("members")).first()[0] or 0
 
-    # Whole sets, of candidates only.
     crowd = met.groupBy("node").agg(F.sum(F.col("members") - 1).alias("expected"))
     extra = F.least(F.lit(MOST_EXTRA), F.greatest(F.lit(0), F.floor(F.log2(F.col("expected") / CROWDED)))).cast("int")
-    chosen = sizes.join(crowd, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("expected").alias("expected"))
-    chosen = texts.join(chosen.select("doc_id", "node", extra.alias("extra")), "doc_id").dropDuplicates(["node"])
-    sets = scratch.keep("sets", chosen.select("node", "extra", "text").mapInArrow(_sets(n, sketch), "node bigint, extra int, set binary"))
+    first = sizes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(crowd, "node").select("node", "doc_id", extra.alias("extra"))
+    first = scratch.keep("candidates", first)
 
-    labels = scratch.keep("labels", sizes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("label")).join(crowd.select("node"), "node", "left_semi"))
+    labels = first.select("node", F.col("doc_id").alias("label"))
     low, high, number = 0, LEADERS, 0
     while low < largest:
         known = met.where(F.col("members") > low).join(labels, "node")
         leaders = known.where((F.col("place") * F.col("members") >= low) & (F.col("place") * F.col("members") < high)).select(
-            "token", F.col("node").alias("a"), F.col("place").alias("place_a"), F.col("label").alias("label_a")
+            "token", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("label").alias("label_a")
         )
-        others = known.select("token", F.col("node").alias("b"), F.col("place").alias("place_b"), F.col("label").alias("label_b"))
+        others = known.select("token", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("label").alias("label_b"))
         later = (F.col("place_b") > F.col("place_a")) | ((F.col("place_b") == F.col("place_a")) & (F.col("b") > F.col("a")))
-        pairs = leaders.join(others, "token").where(later & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
+        # Sets of too different sizes cannot be similar.
+        alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+        pairs = leaders.join(others, "token").where(later & alike & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
+        pairs = scratch.keep(f"pairs{number}", pairs)
+        # Whole sets, of the documents in these pairs only.
+        paired = first.join(pairs.select("a").unionAll(pairs.select("b")).withColumnRenamed("a", "node"), "node", "left_semi")
+        chosen = texts.join(paired, "doc_id").dropDuplicates(["node"]).select("node", "extra", "text")
+        sets = scratch.keep(f"sets{number}", chosen.mapInArrow(_sets(n, sketch), "node bigint, extra int, set binary"))
         whole = [sets.select(F.col("node").alias(x), F.col("extra").alias(f"extra_{x}"), F.col("set").alias(f"set_{x}")) for x in "ab"]
         links = scratch.keep(f"links{number}", pairs.join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint"))
+        scratch.drop(f"sets{number}", f"pairs{number}")
         if not links.isEmpty():
             labels = scratch.keep(f"labels{number}", _classes(scratch, f"classes{number}", links, labels))
         low, high, number = high, high * GROWTH, number + 1
