@@ -18,9 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.llm.scratch import Scratch
@@ -35,7 +34,7 @@ SKETCH_FAN_IN = 64
 #: Leaders per shared shingle in the first round, and their growth per round.
 LEADERS, GROWTH = 4, 4
 #: Expected candidates above which a prefix gets longer, and the most places it gains.
-CROWDED, MOST_EXTRA = 32, 6
+CROWDED, MOST_EXTRA = 2, 24
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -106,58 +105,53 @@ def ordered(found: np.ndarray, sketch: np.ndarray) -> np.ndarray:
 def _prefixes(n: int, percent: int, sketch):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, tokens, sizes = [], [], []
+            nodes, sizes, tokens = [], [], []
             for text in utf8(batch.column("text")):
                 found = shingles(text.as_py(), n)
                 if len(found):
-                    node = xxhash.xxh3_64_intdigest(found.tobytes())
-                    prefix = ordered(found, sketch.value)[: len(found) - least_shared(len(found), percent) + 1]
-                    tokens.append(prefix)
-                    nodes.append(np.full(len(prefix), node, np.uint64))
-                    sizes.append(np.full(len(prefix), len(found), np.int32))
+                    nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()))
+                    sizes.append(len(found))
+                    tokens.append(ordered(found, sketch.value)[: len(found) - least_shared(len(found), percent) + 1 + MOST_EXTRA])
             if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(tokens))), pa.array(signed(np.concatenate(nodes))), pa.array(np.concatenate(sizes))], ["token", "node", "size"])
+                ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(tokens))))
+                yield pa.RecordBatch.from_arrays([pa.array(signed(np.array(nodes, np.uint64))), pa.array(sizes, pa.int32()), lists], ["node", "size", "prefix"])
 
     return prefixes
 
 
-def _sets(n: int, sketch):
+def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ordered(shingles(t.as_py(), n), sketch.value).tobytes() for t in utf8(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("extra"), pa.array(found, pa.binary())], ["node", "extra", "set"])
+            found = [shingles(t.as_py(), n).tobytes() for t in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "set"])
 
     return sets
 
 
-def similar(a: np.ndarray, b: np.ndarray, extra: int, percent: int) -> bool:
-    """Whether two ordered sets are similar: first by their prefixes, lengthened
-    by ``extra`` places, then as a whole."""
-    small, large = sorted((len(a), len(b)))
-    if small < least_shared(large, percent):
-        return False
-    prefixes = [s[: len(s) - least_shared(len(s), percent) + 1 + extra] for s in (a, b)]
-    # A prefix that is the whole set cannot ask for more than the sets must share.
-    needed = min(extra + 1, int(least_shared(large, percent)))
-    if len(np.intersect1d(*prefixes, assume_unique=True)) < needed:
-        return False
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
-
-
 def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            extras = pc.min_element_wise(batch.column("extra_a"), batch.column("extra_b")).to_pylist()
-            links = [
-                similar(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), e, percent)
-                for a, b, e in zip(batch.column("set_a"), batch.column("set_b"), extras)
-            ]
+            links = []
+            for pair in zip(batch.column("set_a"), batch.column("set_b")):
+                a, b = (np.frombuffer(s.as_py(), np.uint64) for s in pair)
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                links.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     return verify
 
 
+def _prefixes_meet(percent: int) -> Column:
+    """Whether a pair's prefixes, both lengthened by the smaller of their extra
+    places, share that many shingles more than one.  A prefix that is its whole
+    set need not share more than the sets must."""
+    extra = F.least("extra_a", "extra_b")
+    least = {x: F.ceil(F.col(f"size_{x}") * percent / 100).cast("int") for x in "ab"}
+    long = [F.slice(f"prefix_{x}", F.lit(1), F.col(f"size_{x}") - least[x] + 1 + extra) for x in "ab"]
+    return F.size(F.array_intersect(*long)) >= F.least(extra + 1, F.greatest(least["a"], least["b"]))
+
+
 def _classes(scratch: Scratch, name: str, links: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels (node, label) after joining the classes that ``links`` (a, b)
     connect; a class is named by its smallest label.  Works on labels only:
@@ -201,10 +195,11 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     sketch = spark.sparkContext.broadcast(_sketch(profiles))
 
     # Shingles that stand in the prefixes of several different sets.
-    postings = scratch.keep("postings", texts.mapInArrow(_prefixes(n, percent, sketch), "token bigint, node bigint, size int"))
+    prefixes = scratch.keep("prefixes", texts.mapInArrow(_prefixes(n, percent, sketch), "node bigint, size int, prefix array<bigint>"))
+    basic = F.slice("prefix", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)
+    postings = prefixes.select(F.explode(basic).alias("token"), "node", "size")
     shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
     met = scratch.keep("met", postings.join(shared, "token", "left_semi").distinct())
-    scratch.drop("postings")
     buckets = met.groupBy("token").agg(F.count(F.lit(1)).alias("members"))
     # A node's place among the members of a bucket is its hash, the same in every bucket.
     place = (F.xxhash64("node").cast("double") / 2.0**64 + 0.5).alias("place")
@@ -212,9 +207,11 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     largest = met.agg(F.max("members")).first()[0] or 0
 
     crowd = met.groupBy("node").agg(F.sum(F.col("members") - 1).alias("expected"))
-    extra = F.least(F.lit(MOST_EXTRA), F.greatest(F.lit(0), F.floor(F.log2(F.col("expected") / CROWDED)))).cast("int")
+    extra = F.least(F.lit(MOST_EXTRA), F.greatest(F.lit(0), F.ceil(4 * F.log2(F.col("expected") / CROWDED)))).cast("int")
     first = sizes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(crowd, "node").select("node", "doc_id", extra.alias("extra"))
     first = scratch.keep("candidates", first)
+    long = scratch.keep("long", prefixes.join(first, "node").dropDuplicates(["node"]).select("node", "size", "extra", "prefix"))
+    scratch.drop("prefixes")
 
     labels = first.select("node", F.col("doc_id").alias("label"))
     low, high, number = 0, LEADERS, 0
@@ -228,12 +225,13 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         # Sets of too different sizes cannot be similar.
         alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
         pairs = leaders.join(others, "token").where(later & alike & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
-        pairs = scratch.keep(f"pairs{number}", pairs)
+        ends = [long.select(*(F.col(c).alias(x if c == "node" else f"{c}_{x}") for c in long.columns)) for x in "ab"]
+        pairs = scratch.keep(f"pairs{number}", pairs.join(ends[0], "a").join(ends[1], "b").where(_prefixes_meet(percent)).select("a", "b"))
         # Whole sets, of the documents in these pairs only.
         paired = first.join(pairs.select("a").unionAll(pairs.select("b")).withColumnRenamed("a", "node"), "node", "left_semi")
-        chosen = texts.join(paired, "doc_id").dropDuplicates(["node"]).select("node", "extra", "text")
-        sets = scratch.keep(f"sets{number}", chosen.mapInArrow(_sets(n, sketch), "node bigint, extra int, set binary"))
-        whole = [sets.select(F.col("node").alias(x), F.col("extra").alias(f"extra_{x}"), F.col("set").alias(f"set_{x}")) for x in "ab"]
+        chosen = texts.join(paired, "doc_id").dropDuplicates(["node"]).select("node", "text")
+        sets = scratch.keep(f"sets{number}", chosen.mapInArrow(_sets(n), "node bigint, set binary"))
+        whole = [sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab"]
         links = scratch.keep(f"links{number}", pairs.join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint"))
         scratch.drop(f"sets{number}", f"pairs{number}")
         if not links.isEmpty():
