@@ -23,7 +23,7 @@ REPEAT_COSTS = (0, 1, 3)
 #: Weights given to the sources in code-point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Documents whose places in the seeded order are added up in one window.
-RUN_DOCUMENTS = 20_000
+RUN_DOCUMENTS = 1_000
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: int = len(REPEAT_COSTS)) -> list[float]:
