@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from touchdown.plans import inputs, state_jobs, weather_jobs
 from touchdown.schemas import MEASURES, STATE_NAMES
+from touchdown.sources.captures import relabelled_feed_documents
 from touchdown.sources.snapshots import flatten_states, parse_snapshot_files
 from touchdown.sources.tables import read_capture_folder
 from touchdown.sources.weather_docs import parse_weather_documents
@@ -21,7 +22,7 @@ def test_snapshot_captures_round_trip(spark, tmp_path):
     written = state_jobs.write_snapshot_captures(spark, folder, target)
     states = inputs.aircraft_states(spark, folder)
     assert written.count() == states.select("snapshot_time").distinct().count()
-    docs = read_capture_folder(spark, target, glob="*.txt")
+    docs = read_capture_folder(spark, target, glob="*.txt", one_per_line=True)
     assert docs.count() == written.count()
     back = flatten_states(parse_snapshot_files(docs))
     assert back.where(F.col("position").isNull()).count() == 0
@@ -50,3 +51,12 @@ def test_weather_captures_round_trip(spark, tmp_path):
     # The capture files are named by fetch time, so file-name order is fetch order.
     assert back.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(back.select(*cols)).count() == 0
+
+
+def test_feed_documents_keep_empty_responses_and_fetch_order(spark, tmp_path):
+    # Made-up responses: an empty object, and two within one second.
+    feed = [(1, "2026-08-02 00:00:05.100", "{}"), (10, "2026-08-02 00:00:07.900", '{"2026-08-01T10:00": {}}'), (9, "2026-08-02 00:00:07.200", '{"2026-08-01T10:00": {}, "2026-08-01T10:00": {}}')]
+    df = spark.createDataFrame(feed, "fetch_id bigint, at string, body string").selectExpr("fetch_id", "cast(at as timestamp) fetched_at", "body")
+    airports = spark.createDataFrame([("s1", "LIS")], "station_id string, airport string")
+    rows = relabelled_feed_documents(parse_weather_documents(df), airports).orderBy("capture").collect()
+    assert [(r.fetch_id, r.hours) for r in rows] == [(1, 0), (9, 1), (10, 1)]

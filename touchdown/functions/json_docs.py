@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # White space that JSON allows around a value.
 _JSON_SPACE = " \t\r\n"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the parser take a JSON object that repeats a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(body) -> tuple[Column, Column]:
     """Parse a JSON text into a VARIANT.
 

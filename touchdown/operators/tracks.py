@@ -165,8 +165,8 @@ def sessionize(
     gap = F.lit(gap_seconds)
     # A chunk is one period of ``chunk_seconds``; a (track, period) holding more
     # than ``max_chunk_rows`` rows is cut into equal sub-periods sized to its
-    # count.  Only those hot pairs are broadcast: there are at most
-    # rows / max_chunk_rows of them.  Chunk ids are the start second, so they
+    # count.  There are at most rows / max_chunk_rows such
+    # pairs, and Spark picks the join after measuring them.  Chunk ids are the start second, so they
     # sort in time and equal times always share a chunk.
     period = F.floor(t / F.lit(chunk_seconds))
     hot = (
@@ -186,7 +186,7 @@ def sessionize(
     width = F.coalesce(F.col("__width"), F.lit(chunk_seconds).cast("bigint"))
     chunked = (
         points.withColumn("__period", period)
-        .join(F.broadcast(hot), [*keys, "__period"], "left")
+        .join(hot, [*keys, "__period"], "left")
         .withColumn("__chunk", start + F.floor((t - start) / width) * width)
         .drop("__period", "__width")
     )

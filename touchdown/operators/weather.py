@@ -139,9 +139,11 @@ def missing_hours(weather: DataFrame, airports: DataFrame) -> DataFrame:
     spark = weather.sparkSession
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "airport string, weather_time timestamp")
-    lo = bounds["lo"] - bounds["lo"] % 3600
+    lo = bounds["lo"] + -bounds["lo"] % 3600
     hi = bounds["hi"] - bounds["hi"] % 3600
-    day = F.col("day")
+    if lo > hi:
+        return spark.createDataFrame([], "airport string, weather_time timestamp")
+    day = F.col("day").cast("bigint")
     hours = (
         airports.select("airport")
         .distinct()

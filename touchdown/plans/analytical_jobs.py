@@ -77,6 +77,27 @@ def analytical_sentinel_null(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark).write_and_read("analytical_clean", table)
 
 
+def approach_weather_bands(spark: SparkSession, folder: str, wind_width: int = 10, temperature_width: int = 5) -> DataFrame:
+    """Approaches by wind (km/h) and temperature (degrees C) of their landing
+    hour, in bands named by their lower edge, which belongs to the band; a
+    missing measure gives a null band."""
+
+    def band(measure: str, width: int):
+        return (F.floor(F.col(measure) / width) * width).cast("bigint")
+
+    weather = wx.clean_sentinels(inputs.weather(spark, folder))
+    return (
+        analytical(spark, folder, weather=weather)
+        .groupBy(band("intensidadeVentoKM", wind_width).alias("wind_from"), band("temperatura", temperature_width).alias("temperature_from"))
+        .agg(
+            F.count(F.lit(1)).alias("approaches"),
+            F.avg("duration_seconds").alias("mean_duration_seconds"),
+            F.avg("start_velocity").alias("mean_start_velocity"),
+            F.avg("last_airborne_velocity").alias("mean_last_airborne_velocity"),
+        )
+    )
+
+
 def feed_to_analytical(spark: SparkSession, folder: str) -> DataFrame:
     """The analytical table with weather taken straight from the station feed."""
     store = TableStore(spark)

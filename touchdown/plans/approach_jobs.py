@@ -8,7 +8,7 @@ what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchdown.functions.columns import utc_day
@@ -20,7 +20,7 @@ from touchdown.operators.approaches import (
     approach_stages,
     approaches_table,
 )
-from touchdown.operators.tracks import SESSION_KEYS, airport_list, airport_points, near_airports
+from touchdown.operators.tracks import SESSION_KEYS, airport_list, airport_points, near_airports, sessionize, track_points
 from touchdown.plans import inputs
 from touchdown.schemas import APPROACH_COLUMNS, DEFAULT_AIRPORT
 from touchdown.sources.snapshots import rejected_snapshot_files
@@ -87,6 +87,29 @@ def ground_start_approaches(spark: SparkSession, folder: str, airport: str = DEF
     )
 
 
+def session_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Time gaps within tracks near each airport, by whole minutes rounded up,
+    with the share of gaps up to that length and the number of sessions if only
+    longer gaps separated them.  The running totals pass through one window per
+    airport, with one row per minute of gap length."""
+    points = track_points(inputs.aircraft_states(spark, folder), airport_points(inputs.airports(spark, folder)))
+    minutes = F.ceil(F.col("time_gap") / 60).cast("bigint")
+    counts = sessionize(points).groupBy("airport", minutes.alias("gap_minutes")).agg(F.count(F.lit(1)).alias("gaps"))
+    tracks = counts.where("gap_minutes is null").select("airport", F.col("gaps").alias("tracks"))
+    upto = F.sum("gaps").over(Window.partitionBy("airport").orderBy("gap_minutes"))
+    total = F.sum("gaps").over(Window.partitionBy("airport"))
+    return (
+        counts.where("gap_minutes is not null")
+        .select("airport", "gap_minutes", "gaps", upto.alias("upto"), total.alias("total"))
+        .join(tracks, "airport")
+        .select(
+            "airport", "gap_minutes", "gaps",
+            (F.col("upto") / F.col("total")).alias("share"),
+            (F.col("tracks") + F.col("total") - F.col("upto")).alias("sessions"),
+        )
+    )
+
+
 def preview_approaches(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` approaches by id: a top-n report, so the limit is the feature."""
     return approaches(spark, folder).orderBy("approach_id").limit(n)

@@ -165,5 +165,5 @@ def write_snapshot_captures(spark: SparkSession, folder: str, target: str | None
 
     target = target or TableStore(spark).path("snapshot_captures")
     docs = materialize(snapshot_documents(pack_snapshots(inputs.aircraft_states(spark, folder))))
-    write_documents(docs, target)
+    write_documents(docs, target, "capture_day")
     return docs.select("label", "snapshot_time", "aircraft_count")

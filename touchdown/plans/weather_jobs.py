@@ -40,7 +40,9 @@ def feed_to_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed entries of the airports' stations, relabelled by airport code."""
+    """Feed entries of the airports' stations, relabelled by airport code;
+    unparseable responses are quarantined."""
+    TableStore(spark).write("feed_quarantine", rejected_documents(inputs.parsed_feed(spark, folder), "fetch_id"))
     return inputs.feed_entries(spark, folder).select(
         "fetch_id", "hour", "airport", "observation_null", *MEASURES
     )

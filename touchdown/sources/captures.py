@@ -1,9 +1,10 @@
-"""Writing raw capture documents, one JSON document per file.
+"""Writing raw capture documents.
 
-Each document goes to its own folder ``capture=<name>`` under the target
-(Spark's partitioned text writer, one record per file), in append mode, so
-existing captures are never overwritten.  ``read_capture_folder`` with the
-glob ``*.txt`` reads them back, one row per document.
+Documents are appended under the target, so existing captures are never
+overwritten.  Snapshot documents, of which there is one per poll, are written
+one per line into files under a folder per UTC day.  Weather documents, few but
+ranked by name, get a folder ``capture=<name>`` each.  ``read_capture_folder``
+reads both back, one row per document.
 """
 
 from __future__ import annotations
@@ -22,16 +23,10 @@ def utc_label(epoch_seconds: str) -> F.Column:
     )
 
 
-def write_documents(docs: DataFrame, target: str, name_col: str = "capture", text_col: str = "document") -> None:
-    """Append each row's ``text_col`` as one file under ``target/capture=<name>``."""
-    (
-        docs.select(F.col(name_col).alias("capture"), F.col(text_col).alias("value"))
-        .repartition("capture")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 1)
-        .partitionBy("capture")
-        .text(target)
-    )
+def write_documents(docs: DataFrame, target: str, folder_col: str = "capture", text_col: str = "document") -> None:
+    """Append each row's ``text_col``, a JSON text without line breaks, as one
+    line of a file under ``target/<folder_col>=<value>``."""
+    docs.select(folder_col, F.col(text_col).alias("value")).write.mode("append").partitionBy(folder_col).text(target)
 
 
 def snapshot_documents(envelopes: DataFrame) -> DataFrame:
@@ -47,7 +42,7 @@ def snapshot_documents(envelopes: DataFrame) -> DataFrame:
         "snapshot_time",
         "aircraft_count",
         F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"),
-    ).withColumn("capture", F.concat(F.lit("snapshot_"), F.col("label"), F.lit("_t"), F.col("snapshot_time")))
+    ).withColumn("capture_day", F.left("label", F.lit(8)))
 
 
 def relabelled_feed_documents(parsed_feed: DataFrame, airports: DataFrame) -> DataFrame:
@@ -58,7 +53,7 @@ def relabelled_feed_documents(parsed_feed: DataFrame, airports: DataFrame) -> Da
     their JSON values unchanged (null stays null, absent measures stay
     absent).  Rows are regrouped per document, a size the feed bounds."""
     valid = parsed_feed.where(F.col("reason").isNull())
-    hours = valid.select("fetch_id", "fetched_at", F.explode("hours").alias("hour", "entries"))
+    hours = valid.select("fetch_id", "fetched_at", F.explode_outer("hours").alias("hour", "entries"))
     entries = hours.select(
         "fetch_id", "fetched_at", "hour", F.explode_outer("entries").alias("station_id", "obs")
     )
@@ -79,7 +74,7 @@ def relabelled_feed_documents(parsed_feed: DataFrame, airports: DataFrame) -> Da
         F.transform("kept", lambda e: F.struct(e["airport"], F.parse_json(e["obs"])))
     )
     docs = per_hour.groupBy("fetch_id", "fetched_at").agg(
-        F.collect_list(F.struct(F.col("hour"), inner.alias("entries"), F.size("kept").alias("n"))).alias("h")
+        F.collect_list(F.when(F.col("hour").isNotNull(), F.struct(F.col("hour"), inner.alias("entries"), F.size("kept").alias("n")))).alias("h")
     )
     by_hour = F.array_sort(
         "h", lambda a, b: F.when(a["hour"] < b["hour"], -1).when(a["hour"] > b["hour"], 1).otherwise(0)
@@ -93,4 +88,10 @@ def relabelled_feed_documents(parsed_feed: DataFrame, airports: DataFrame) -> Da
         F.size("h").cast("bigint").alias("hours"),
         F.aggregate("h", F.lit(0), lambda acc, x: acc + x["n"]).cast("bigint").alias("entries"),
         document.alias("document"),
-    ).withColumn("capture", F.concat(F.lit("weather_"), F.col("label"), F.lit("_f"), F.col("fetch_id")))
+        # Names sort as the responses were fetched, also within a second.
+        F.concat(
+            F.lit("weather_"),
+            utc_label("unix_seconds(fetched_at)"),
+            F.format_string("_%06d_f%019d", F.pmod(F.unix_micros("fetched_at"), F.lit(1_000_000)), F.col("fetch_id")),
+        ).alias("capture"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.functions.json_docs import is_json_integer, parse_object
+from touchdown.functions.json_docs import accept_repeated_keys, is_json_integer, parse_object, variant_kind
 from touchdown.schemas import STATE_NAMES, STATE_STRUCT_DDL
 
 # Reasons a poll document is set aside, in the order they are checked.
@@ -31,12 +31,15 @@ def parse_snapshot_files(files: DataFrame, body: str = "body") -> DataFrame:
     ``accepted`` is true when the states job can use the document (a count
     mismatch is reported but does not stop it).
     """
+    accept_repeated_keys(files.sparkSession)
     value, complete = parse_object(body)
     doc = files.withColumn("__doc", F.when(complete, value))
     ts = F.try_variant_get("__doc", "$.timestamp", "variant")
     states = F.try_variant_get("__doc", "$.states", f"array<{STATE_STRUCT_DDL}>")
+    declared = F.try_variant_get("__doc", "$.aircraft_count", "variant")
     parsed = doc.select(
         "*",
+        (declared.isNotNull() & (variant_kind(declared) != "VOID")).alias("__declared"),
         F.when(is_json_integer(ts), F.try_variant_get("__doc", "$.timestamp", "bigint")).alias(
             "snapshot_time"
         ),
@@ -50,8 +53,7 @@ def parse_snapshot_files(files: DataFrame, body: str = "body") -> DataFrame:
         .when(F.col("snapshot_time").isNull(), F.lit(BAD_TIMESTAMP))
         .when(bad_states, F.lit(BAD_STATES))
         .when(
-            F.col("aircraft_count").isNotNull()
-            & (F.col("aircraft_count") != F.col("state_count")),
+            F.col("__declared") & ~F.col("aircraft_count").eqNullSafe(F.col("state_count").cast("bigint")),
             F.lit(COUNT_MISMATCH),
         )
     )
@@ -61,7 +63,7 @@ def parse_snapshot_files(files: DataFrame, body: str = "body") -> DataFrame:
             "accepted",
             F.col("reason").isNull() | (F.col("reason") == F.lit(COUNT_MISMATCH)),
         )
-        .drop("__doc")
+        .drop("__doc", "__declared")
     )
 
 

@@ -11,9 +11,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_capture_folder(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
-    """Read every stored capture under ``path`` as one row per file:
-    file_name, received_at (the file's modification time) and body (the whole
+def read_capture_folder(spark: SparkSession, path: str, glob: str = "*.json", one_per_line: bool = False) -> DataFrame:
+    """Read every stored capture under ``path`` as one row per file, or per
+    line where documents were written ``one_per_line``: file_name, received_at (the file's modification time) and body (the whole
     text).  Whole files cannot be split, so each file is one task input; keep
     captures small and compact them into tables early."""
     # Documents written by this library sit in folders named capture=<name>;
@@ -22,7 +22,7 @@ def read_capture_folder(spark: SparkSession, path: str, glob: str = "*.json") ->
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .text(path, wholetext=True)
+        .text(path, wholetext=not one_per_line)
         .select(
             F.when(folder_name != "", F.concat(folder_name, F.lit(".json")))
             .otherwise(F.col("_metadata.file_name"))

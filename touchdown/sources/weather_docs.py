@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.functions.columns import parse_hour_key
-from touchdown.functions.json_docs import is_json_object, parse_object
+from touchdown.functions.json_docs import accept_repeated_keys, is_json_object, parse_object
 from touchdown.schemas import MEASURE_STRUCT_DDL, MEASURES
 
 UNPARSEABLE = "unparseable"
@@ -25,6 +25,7 @@ def parse_weather_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     'unparseable', 'bad_hour' (a key that is not a real 'yyyy-MM-ddTHH:mm' time,
     or a value that is not an object) or 'bad_observation' (an entry that is
     neither null nor an object).  Empty objects are valid."""
+    accept_repeated_keys(docs.sparkSession)
     value, complete = parse_object(body)
     top = F.try_variant_get(F.when(complete, value), "$", "map<string, variant>")
     with_top = docs.withColumn("__top", top)
