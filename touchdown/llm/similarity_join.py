@@ -7,19 +7,20 @@ whose prefixes promise many candidates get longer prefixes and must share
 accordingly more before their sets are compared.
 
 Links are transitive in the result, so pairs that are already in one class are
-never compared.  Each shared shingle first links its documents to a few leaders
-among them; the classes found so far then leave fewer pairs for the next round,
+never compared.  Each shared shingle first links its documents to a few leaders,
+those with the fewest rarer shingles; the classes found so far then leave fewer pairs for the next round,
 which takes four times as many leaders, until no pair is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchdown.llm.scratch import Scratch
@@ -33,6 +34,8 @@ SKETCH_PART = 1 << 16
 SKETCH_FAN_IN = 64
 #: Leaders per shared shingle in the first round, and their growth per round.
 LEADERS, GROWTH = 4, 4
+#: Levels that order the members of a bucket, per set.
+LEVELS = 200
 #: Expected candidates above which a prefix gets longer, and the most places it gains.
 CROWDED, MOST_EXTRA = 2, 24
 
@@ -197,13 +200,21 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     # Shingles that stand in the prefixes of several different sets.
     prefixes = scratch.keep("prefixes", texts.mapInArrow(_prefixes(n, percent, sketch), "node bigint, size int, prefix array<bigint>"))
     basic = F.slice("prefix", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)
-    postings = prefixes.select(F.explode(basic).alias("token"), "node", "size")
+    postings = prefixes.select(F.posexplode(basic).alias("position", "token"), "node", "size")
     shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
     met = scratch.keep("met", postings.join(shared, "token", "left_semi").distinct())
-    buckets = met.groupBy("token").agg(F.count(F.lit(1)).alias("members"))
-    # A node's place among the members of a bucket is its hash, the same in every bucket.
-    place = (F.xxhash64("node").cast("double") / 2.0**64 + 0.5).alias("place")
-    met = scratch.keep("buckets", met.join(buckets, "token").select("token", "node", "size", "members", place))
+    # Members of a bucket stand in levels by how early the shingle comes in their
+    # set, and by hash within a level.  Of many edited copies of a text, the least
+    # edited have the fewest shingles of their own before it, so they lead.
+    level = F.floor(LEVELS * F.col("position") / F.col("size")).alias("level")
+    levels = met.groupBy("token", level).agg(F.count(F.lit(1)).alias("peers"))
+    in_bucket = Window.partitionBy("token")
+    levels = levels.select(
+        "token", "level", "peers", F.sum("peers").over(in_bucket).alias("members"),
+        (F.sum("peers").over(in_bucket.orderBy("level")) - F.col("peers")).alias("ahead"),
+    )
+    place = (F.col("ahead") + F.col("peers") * (F.xxhash64("node").cast("double") / 2.0**64 + 0.5)).alias("place")
+    met = scratch.keep("buckets", met.withColumn("level", level).join(levels, ["token", "level"]).select("token", "node", "size", "position", "members", place))
     largest = met.agg(F.max("members")).first()[0] or 0
 
     crowd = met.groupBy("node").agg(F.sum(F.col("members") - 1).alias("expected"))
@@ -214,19 +225,25 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     scratch.drop("prefixes")
 
     labels = first.select("node", F.col("doc_id").alias("label"))
-    low, high, number = 0, LEADERS, 0
-    while low < largest:
+    for number in count():
+        low, high = LEADERS * GROWTH ** (number - 1) if number else 0, LEADERS * GROWTH**number
+        if low >= largest:
+            break
         known = met.where(F.col("members") > low).join(labels, "node")
-        leaders = known.where((F.col("place") * F.col("members") >= low) & (F.col("place") * F.col("members") < high)).select(
-            "token", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("label").alias("label_a")
-        )
-        others = known.select("token", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("label").alias("label_b"))
+        members = {
+            x: known.select("token", F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "position", "place", "label"))) for x in "ab"
+        }
+        leaders = members["a"].where((F.col("place_a") >= low) & (F.col("place_a") < high))
         later = (F.col("place_b") > F.col("place_a")) | ((F.col("place_b") == F.col("place_a")) & (F.col("b") > F.col("a")))
-        # Sets of too different sizes cannot be similar.
-        alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-        pairs = leaders.join(others, "token").where(later & alike & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
+        # The first shingle that two sets share has all others they share behind
+        # it in both; where too few are left, the sets cannot be similar.
+        left = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
+        alike = left * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+        pairs = leaders.join(members["b"], "token").where(later & alike & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
         ends = [long.select(*(F.col(c).alias(x if c == "node" else f"{c}_{x}") for c in long.columns)) for x in "ab"]
         pairs = scratch.keep(f"pairs{number}", pairs.join(ends[0], "a").join(ends[1], "b").where(_prefixes_meet(percent)).select("a", "b"))
+        if pairs.isEmpty():
+            continue
         # Whole sets, of the documents in these pairs only.
         paired = first.join(pairs.select("a").unionAll(pairs.select("b")).withColumnRenamed("a", "node"), "node", "left_semi")
         chosen = texts.join(paired, "doc_id").dropDuplicates(["node"]).select("node", "text")
@@ -236,7 +253,6 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         scratch.drop(f"sets{number}", f"pairs{number}")
         if not links.isEmpty():
             labels = scratch.keep(f"labels{number}", _classes(scratch, f"classes{number}", links, labels))
-        low, high, number = high, high * GROWTH, number + 1
     # Sets without candidates are named by their own smallest document.
     own = sizes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("own")).where("own is not null")
     named = own.join(labels, "node", "left").select("node", F.coalesce("label", "own").alias("component_id"))
