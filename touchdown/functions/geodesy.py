@@ -32,9 +32,11 @@ MEAN_RADIUS_KM = 6371.0088
 # for every pair of points that are not nearly antipodal.
 VINCENTY_STEPS = 4
 
-# The chord-to-arc formula stays within this bound (km) of the ellipsoidal distance
-# for pairs up to 600 km apart; closer to a radius than this, the exact distance decides.
-CHORD_ERROR_KM = 1e-3
+# The chord-to-arc formula stays within CHORD_ERROR_KM of the ellipsoidal distance for
+# pairs up to CHORD_EXACT_KM apart, and within CHORD_ERROR_SHARE of it up to a quarter of
+# the globe.  Closer to a radius than this, the exact distance decides.
+CHORD_ERROR_KM, CHORD_EXACT_KM = 1e-3, 200.0
+CHORD_ERROR_SHARE, QUARTER_KM = 0.01, 9500.0
 
 _F = f"{WGS84_F!r}D"
 _E2P = f"{(WGS84_A**2 - WGS84_B**2) / WGS84_B**2!r}D"
@@ -175,14 +177,6 @@ def _chord_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(CASE WHEN {_valid_sql(lat1, lon1)} THEN {r2} * asin(least({chord} / {r2}, 1.0D)) END)"
 
 
-def chord_arc_km(lat1, lon1, lat2, lon2) -> Column:
-    """Closed-form regional distance (km): the straight chord between the two
-    Earth-centred WGS-84 points, bent to an arc of the mean radius.  Within
-    40 km it is under a millimetre from the ellipsoidal distance, and under a
-    metre out to 600 km."""
-    return F.expr(_chord_sql(*map(_name, (lat1, lon1, lat2, lon2))))
-
-
 def _fold_sql(lat1: str, lon1: str, lat2: str, lon2: str, steps: int) -> str:
     setup = _setup_sql(lat1, lon1, lat2, lon2)
 
@@ -217,24 +211,38 @@ def vincenty_fold_km(lat1, lon1, lat2, lon2, steps: int = VINCENTY_STEPS) -> Col
 def within_km(lat1, lon1, lat2, lon2, radius_km) -> Column:
     """True when the ellipsoidal distance is at most ``radius_km`` (edge
     included); false for a null or invalid position.  The closed form decides
-    outside a band of ``CHORD_ERROR_KM`` around the radius, the fold inside it."""
+    outside a band around the radius that grows with it, the fold inside it;
+    beyond a quarter of the globe the fold decides alone."""
     a = list(map(_name, (lat1, lon1, lat2, lon2)))
     r = _name(radius_km)
     approx = _chord_sql(*a)
+    band = (
+        f"(CASE WHEN {r} <= {_num(CHORD_EXACT_KM)} THEN {_num(CHORD_ERROR_KM)}"
+        f" WHEN {r} <= {_num(QUARTER_KM)} THEN {r} * {_num(CHORD_ERROR_SHARE)} ELSE {_num(1e9)} END)"
+    )
     return F.expr(
-        f"coalesce(CASE WHEN {approx} <= {r} - {_num(CHORD_ERROR_KM)} THEN true"
-        f" WHEN {approx} > {r} + {_num(CHORD_ERROR_KM)} THEN false"
+        f"coalesce(CASE WHEN {approx} <= {r} - {band} THEN true"
+        f" WHEN {approx} > {r} + {band} THEN false"
         f" ELSE {_fold_sql(*a, VINCENTY_STEPS)} <= {r} END, false)"
     )
 
 
 def bbox_prefilter(lat, lon, lat0: float, lon0: float, radius_km: float) -> Column:
     """A conservative latitude/longitude box around a fixed point that holds
-    every point within ``radius_km``.  Plain comparisons, so Parquet scans can
-    skip row groups with it; the exact test follows."""
+    every point within ``radius_km``, also across the 180th meridian and over a
+    pole.  Plain comparisons, so Parquet scans can skip row groups with it; the
+    exact test follows."""
     lat, lon = (F.col(x) if isinstance(x, str) else x for x in (lat, lon))
     # A degree of latitude is at least 110.5 km; 110 leaves a margin.
     dlat = radius_km / 110.0 + 0.01
-    max_lat = min(89.9, abs(lat0) + dlat)
-    dlon = radius_km / (111.0 * math.cos(math.radians(max_lat))) + 0.01
-    return lat.between(lat0 - dlat, lat0 + dlat) & lon.between(lon0 - dlon, lon0 + dlon)
+    max_lat = abs(lat0) + dlat
+    in_band = lat.between(lat0 - dlat, lat0 + dlat)
+    dlon = 180.0 if max_lat >= 89.9 else radius_km / (110.0 * math.cos(math.radians(max_lat))) + 0.01
+    if dlon >= 180:
+        return in_band
+    west, east = lon0 - dlon, lon0 + dlon
+    if west < -180:
+        return in_band & ((lon >= west + 360) | (lon <= east))
+    if east > 180:
+        return in_band & ((lon >= west) | (lon <= east - 360))
+    return in_band & lon.between(west, east)

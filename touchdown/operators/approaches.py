@@ -14,6 +14,7 @@ from touchdown.operators.tracks import (
     MAX_CHUNK_ROWS,
     airport_points,
     approach_points,
+    in_airport_boxes,
     landing_candidates,
     landing_events,
     sessionize,
@@ -77,7 +78,8 @@ def approach_stages(
     used = dict.fromkeys(
         [*order, "icao24", "callsign", "latitude", "longitude", "on_ground", "baro_altitude", "velocity", "vertical_rate"]
     )
-    pts = track_points(states.select(*used), airport_points(airports, codes), rules.approach_km)
+    near = in_airport_boxes(states.select(*used), airports, codes, rules.approach_km)
+    pts = track_points(near, airport_points(airports, codes), rules.approach_km)
     if materialize_steps:
         pts = materialize(pts)
     sess = sessionize(
@@ -114,8 +116,10 @@ def approaches_table(
     summaries: DataFrame,
     landing_point: str = FIRST_GROUND,
     per_airport: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """The approaches table: numbered summaries in the 17 table columns.
+    """The approaches table: numbered summaries in the 17 table columns, then
+    the ``extra`` columns of the summaries.
 
     ``landing_point`` chooses where landing_time comes from: the first ground
     point of the approach (the table's rule, which may precede the detected
@@ -127,7 +131,7 @@ def approaches_table(
         )
     elif landing_point != FIRST_GROUND:
         raise ValueError(f"landing_point must be {FIRST_GROUND!r} or {DETECTED!r}")
-    return numbered.select(*[F.col(n).cast(t).alias(n) for n, t in APPROACH_FIELDS])
+    return numbered.select(*[F.col(n).cast(t).alias(n) for n, t in APPROACH_FIELDS], *extra)
 
 
 def detect_approaches(

@@ -20,12 +20,13 @@ Shape of the plan, and why:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.functions.columns import strip_whitespace
-from touchdown.functions.geodesy import valid_position, with_geodesic_km, within_km
+from touchdown.functions.geodesy import bbox_prefilter, valid_position, with_geodesic_km, within_km
 from touchdown.sources.store import spread
 from touchdown.schemas import (
     APPROACH_RADIUS_KM,
@@ -56,33 +57,41 @@ def airport_points(airports: DataFrame, codes: Sequence[str] | None = None) -> D
     return a
 
 
-# Reference tables turned into literals must stay this small.
-MAX_LITERAL_AIRPORTS = 256
+def airport_position(airports: DataFrame, code: str) -> tuple[float, float]:
+    """Latitude and longitude of one airport."""
+    rows = airports.where(F.col("airport") == code).select("latitude", "longitude").limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"airport {code!r} not found or repeated")
+    return rows[0].latitude, rows[0].longitude
 
 
-def airport_list(airports: DataFrame, codes: Sequence[str] | None = None) -> list:
-    """The airports (code, latitude, longitude) as driver-side rows, for plans
-    that fold them into literals.  The count is checked first: the list is a
-    small reference table, never data that grows with the states."""
-    a = airports.select("airport", "latitude", "longitude")
-    if codes is not None:
-        a = a.where(F.col("airport").isin(list(codes)))
-    rows = a.limit(MAX_LITERAL_AIRPORTS + 1).collect()
-    if len(rows) > MAX_LITERAL_AIRPORTS:
-        raise ValueError(f"more than {MAX_LITERAL_AIRPORTS} airports; use near_airports instead")
-    if codes is not None and len(rows) != len(set(codes)):
-        found = {r.airport for r in rows}
-        raise ValueError(f"airports not found or repeated: {sorted(set(codes) ^ found)}")
-    return sorted(rows, key=lambda r: r.airport)
+def in_airport_boxes(rows: DataFrame, airports: DataFrame, codes: Sequence[str] | None, radius_km: float) -> DataFrame:
+    """Rows in a box around one of the named airports that holds its whole
+    radius.  The boxes are literals, so the Parquet scan skips the rest.  All
+    rows when no airports are named."""
+    if codes is None:
+        return rows
+    named = airports.where(F.col("airport").isin(list(codes)) & valid_position("latitude", "longitude"))
+    boxes = [bbox_prefilter("latitude", "longitude", p.latitude, p.longitude, radius_km) for p in named.collect()]
+    return rows.where(reduce(Column.__or__, boxes, F.lit(False)))
+
+
+def _around(cell_x: Column) -> Column:
+    """Grid columns meet again at the 180th meridian."""
+    return F.pmod(cell_x, F.lit(int(360 / GRID_DEGREES)))
 
 
 def _airport_cells(airports: DataFrame, radius_km: float) -> DataFrame:
     """Every grid cell that a circle of ``radius_km`` around an airport touches."""
     lat, lon = F.col("airport_latitude"), F.col("airport_longitude")
     dlat = F.lit(radius_km / 110.0 + 0.01)
-    top = F.least(F.abs(lat) + dlat, F.lit(89.9))
-    dlon = F.lit(radius_km / 111.0) / F.cos(F.radians(top)) + F.lit(0.01)
+    top = F.abs(lat) + dlat
+    # A circle that reaches a pole spans all longitudes.
+    dlon = F.when(top >= 89.9, 180.0).otherwise(
+        F.least(F.lit(radius_km / 110.0) / F.cos(F.radians(top)) + F.lit(0.01), F.lit(180.0))
+    )
     g = F.lit(GRID_DEGREES)
+    columns = F.sequence(F.floor((lon - dlon) / g), F.floor((lon + dlon) / g))
     return (
         airports.where(valid_position("airport_latitude", "airport_longitude"))
         .withColumn("airport_dlat", dlat)
@@ -93,7 +102,7 @@ def _airport_cells(airports: DataFrame, radius_km: float) -> DataFrame:
         )
         .withColumn(
             "cell_x",
-            F.explode(F.sequence(F.floor((lon - dlon) / g), F.floor((lon + dlon) / g))),
+            F.explode(F.array_distinct(F.transform(columns, _around))),
         )
     )
 
@@ -116,12 +125,13 @@ def near_airports(
     located = spread(rows.where(valid_position(lat, lon))).select(
         "*",
         F.floor(F.col(lat) / g).alias("cell_y"),
-        F.floor(F.col(lon) / g).alias("cell_x"),
+        _around(F.floor(F.col(lon) / g)).alias("cell_x"),
     )
     # A box around each airport (plain arithmetic) rules out most rows of a cell
     # before the trigonometric test.
+    apart = F.abs(F.col(lon) - F.col("airport_longitude"))
     in_box = (F.abs(F.col(lat) - F.col("airport_latitude")) <= F.col("airport_dlat")) & (
-        F.abs(F.col(lon) - F.col("airport_longitude")) <= F.col("airport_dlon")
+        F.least(apart, 360 - apart) <= F.col("airport_dlon")
     )
     pairs = (
         located.join(cells, ["cell_y", "cell_x"])

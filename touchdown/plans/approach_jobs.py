@@ -20,11 +20,11 @@ from touchdown.operators.approaches import (
     approach_stages,
     approaches_table,
 )
-from touchdown.operators.tracks import SESSION_KEYS, airport_list, airport_points, near_airports, sessionize, track_points
+from touchdown.operators.tracks import SESSION_KEYS, airport_points, airport_position, in_airport_boxes, near_airports, sessionize, track_points
 from touchdown.plans import inputs
 from touchdown.schemas import APPROACH_COLUMNS, DEFAULT_AIRPORT
 from touchdown.sources.snapshots import rejected_snapshot_files
-from touchdown.sources.store import TableStore
+from touchdown.sources.store import TableStore, materialize, store_for
 
 
 def lisbon_stages(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT, rules: ApproachRules = ApproachRules()):
@@ -41,7 +41,8 @@ def approaches(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT,
 def build_approaches(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
     """Detect landings at the airport and write one summary row per approach
     (the approaches table); an empty result is a typed empty table."""
-    return TableStore(spark).write_and_read("approaches", approaches(spark, folder, airport))
+    dated = approaches_table(lisbon_stages(spark, folder, airport).summaries, extra=["detected_landing_time"])
+    return store_for(spark, folder, "approaches").write_and_read(airport, dated).select(*APPROACH_COLUMNS)
 
 
 def build_approaches_detected(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
@@ -71,7 +72,7 @@ def snapshots_to_approaches(spark: SparkSession, folder: str, airport: str = DEF
 
     states = store.write_and_read("states", flatten_states(parsed))
     stages = approach_stages(states, inputs.airports(spark, folder), [airport], inputs.FILE_ORDER)
-    return store.write_and_read("approaches", approaches_table(stages.summaries))
+    return store.write_and_read("approaches_from_snapshots", approaches_table(stages.summaries))
 
 
 def ground_start_approaches(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
@@ -136,30 +137,28 @@ def approaches_for_period(
     ``from_day`` to ``to_day`` (inclusive) and replace that period's rows in the
     stored approaches table.
 
-    Session numbers and ids count from each track's first point in all
-    history, so the job reads the whole history up to the end of the period
-    and keeps only the period's landings.  With no days given the period is
-    the whole table."""
-    stages = lisbon_stages(spark, folder)
-    table = approaches_table(stages.summaries)
-    detected = stages.landings.select(*SESSION_KEYS, F.col("snapshot_time").alias("__t"))
-    day = utc_day("__t")
-    cond = F.lit(True)
+    Session numbers count from each track's first point in all history, and a
+    changed period shifts the ids of all later approaches.  So the job reads the
+    whole history, keeps the period's landings, and gives the other stored rows
+    their present ids.  With no days given the period is the whole table."""
+    current = materialize(approaches_table(lisbon_stages(spark, folder).summaries, extra=["detected_landing_time"]))
+    day = utc_day("detected_landing_time")
+    in_period = F.lit(True)
     if from_day:
-        cond = cond & (day >= F.lit(from_day).cast("date"))
+        in_period = in_period & (day >= F.lit(from_day).cast("date"))
     if to_day:
-        cond = cond & (day <= F.lit(to_day).cast("date"))
-    period = table.join(detected, ["airport", "icao24", "callsign", "session"]).where(cond).select(*APPROACH_COLUMNS)
-    store = TableStore(spark)
-    previous = store.latest("approaches")
+        in_period = in_period & (day <= F.lit(to_day).cast("date"))
+    period = current.where(in_period)
+    store = store_for(spark, folder, "approaches")
+    stored = period
+    previous = store.latest(DEFAULT_AIRPORT)
     if previous is not None:
-        old = spark.read.parquet(previous)
-        old_detected = old.join(detected, ["airport", "icao24", "callsign", "session"], "left")
-        kept = old_detected.where(~F.coalesce(cond, F.lit(False))).select(*APPROACH_COLUMNS)
-        store.write("approaches", kept.unionByName(period))
-    else:
-        store.write("approaches", period)
-    return period
+        ids = current.select(*SESSION_KEYS, F.col("approach_id").alias("present_id"))
+        others = spark.read.parquet(previous).where(~in_period).join(ids, SESSION_KEYS, "left")
+        others = others.withColumn("approach_id", F.coalesce("present_id", "approach_id"))
+        stored = others.select(*current.columns).unionByName(period)
+    store.write(DEFAULT_AIRPORT, stored)
+    return period.select(*APPROACH_COLUMNS)
 
 
 def distance_to_airport(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
@@ -167,15 +166,17 @@ def distance_to_airport(spark: SparkSession, folder: str, airport: str = DEFAULT
     missing or invalid position.  The airport's point becomes a pair of
     literals, so Catalyst folds the airport's side of the formula."""
     states = inputs.aircraft_states(spark, folder).select("record_id", "latitude", "longitude")
-    (point,) = airport_list(inputs.airports(spark, folder), [airport])
-    out = with_geodesic_km(states, "distance_km", "latitude", "longitude", point.latitude, point.longitude)
+    latitude, longitude = airport_position(inputs.airports(spark, folder), airport)
+    out = with_geodesic_km(states, "distance_km", "latitude", "longitude", latitude, longitude)
     return out.select("record_id", F.lit(airport).alias("airport"), "distance_km")
 
 
 def within_radius(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT, radius_km: float = 40.0) -> DataFrame:
     """States within ``radius_km`` of an airport (edge included), null keys kept."""
     states = inputs.aircraft_states(spark, folder).select("record_id", "snapshot_time", "icao24", "on_ground", "latitude", "longitude")
-    near = near_airports(states, airport_points(inputs.airports(spark, folder), [airport]), radius_km)
+    airports = inputs.airports(spark, folder)
+    states = in_airport_boxes(states, airports, [airport], radius_km)
+    near = near_airports(states, airport_points(airports, [airport]), radius_km)
     return near.select("record_id", "snapshot_time", "icao24", "on_ground", "distance_km")
 
 
@@ -240,18 +241,14 @@ def approach_points(spark: SparkSession, folder: str, airport: str = DEFAULT_AIR
 
 def geodesic_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Distance from every validly positioned state to every airport.  The
-    airports (a reference table of checked size) become a literal array that
-    each state row expands over; one distance chain then serves every pair."""
+    airports, a reference table, become one array that each state row expands
+    over; one distance chain then serves every pair."""
     from touchdown.functions.geodesy import valid_position
 
     states = inputs.aircraft_states(spark, folder).select("record_id", "latitude", "longitude")
     states = states.where(valid_position("latitude", "longitude"))
-    points = F.array(
-        *[
-            F.struct(F.lit(p.airport).alias("airport"), F.lit(p.latitude).alias("alat"), F.lit(p.longitude).alias("alon"))
-            for p in airport_list(inputs.airports(spark, folder))
-        ]
-    )
+    point = F.struct("airport", F.col("latitude").alias("alat"), F.col("longitude").alias("alon"))
+    points = inputs.airports(spark, folder).agg(F.collect_list(point)).scalar()
     paired = states.select("record_id", "latitude", "longitude", F.explode(points).alias("a")).select(
         "record_id", "latitude", "longitude", "a.airport", "a.alat", "a.alon"
     )

@@ -8,6 +8,7 @@ unchanged input writes an identical new version.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -107,6 +108,12 @@ class TableStore:
         return self.spark.read.parquet(self.write(name, df, sort_by=sort_by))
 
 
+def store_for(spark: SparkSession, folder: str, job: str) -> TableStore:
+    """The tables that one job maintains for one input folder."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{warehouse(spark)}/{job}/{key}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder, unique to this call, beside the session's checkpoints."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/touchdown-{purpose}-{uuid.uuid4().hex[:12]}"
