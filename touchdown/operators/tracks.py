@@ -289,9 +289,19 @@ def landing_events(
 
 def approach_points(sessions: DataFrame, events: DataFrame, time_col: str = "snapshot_time") -> DataFrame:
     """Each landed session's points up to the time of its detected landing,
-    ties with that time included.  Adds ``detected_landing_time``."""
+    ties with that time included.  Adds ``detected_landing_time``.
+
+    Landings meet points by session and hour, so the points of a session that
+    lasts for weeks are spread over many tasks."""
+    hour = F.floor(F.col(time_col) / F.lit(3600)).alias("__hour")
     cut = events.select(*SESSION_KEYS, F.col(time_col).alias("detected_landing_time"))
-    return sessions.join(cut, SESSION_KEYS).where(F.col(time_col) <= F.col("detected_landing_time"))
+    landed_hours = sessions.select(*SESSION_KEYS, hour).distinct().join(cut, SESSION_KEYS)
+    return (
+        sessions.select("*", hour)
+        .join(landed_hours, [*SESSION_KEYS, "__hour"])
+        .where(F.col(time_col) <= F.col("detected_landing_time"))
+        .drop("__hour")
+    )
 
 
 def summarize_approaches(points: DataFrame, order: Sequence[str] = ("snapshot_time", "record_id")) -> DataFrame:
