@@ -9,42 +9,79 @@ Null and empty texts are graded like any other, and an empty table stays empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.llm import decontamination, exact_dedup, mixing, quality, similarity_join
 from touchdown.llm.scratch import Scratch
 
 
+def _key() -> Column:
+    """Tells documents apart whose id is missing or stands for several texts;
+    only rows with the same id and text share it."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts and sources of ``docs``, with the key in place of the id."""
+    return docs.select(_key().alias("doc_id"), "text", "source")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those whose key is the doc_id of a row of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("dropped_key")).distinct(), _key() == F.col("dropped_key"), "left_anti")
+
+
+def _surplus(docs: DataFrame, copies: DataFrame, best: Column) -> DataFrame:
+    """Keys of all documents of each group but the one that ``best`` picks by id.
+
+    ``copies`` has the key of every member but one as doc_id, and the key of
+    that one as first."""
+    copies = Scratch(docs.sparkSession, "groups").keep("copies", copies.distinct())
+    members = copies.unionAll(copies.select("first", "first")).distinct()
+    ids = docs.select(_key().alias("doc_id"), F.col("doc_id").alias("id")).distinct()
+    chosen = members.join(ids, "doc_id").groupBy("first").agg(best.alias("best")).select("best.doc_id")
+    return members.join(chosen, "doc_id", "left_anti")
 
 
 def well_written(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier well written than not."""
-    graded = quality.graded(docs, quality.ratings(spark.read.parquet(f"{folder}/labels.parquet")))
-    return _without(docs, graded.where(F.col("at_least")[0] < 0.5))
+    ratings = quality.ratings(spark.read.parquet(f"{folder}/labels.parquet"))
+    ratings = docs.select("doc_id", _key().alias("key")).join(ratings, "doc_id").select(F.col("key").alias("doc_id"), "grade")
+    return _without(docs, quality.graded(_keyed(docs), ratings).where(F.col("at_least")[0] < 0.5))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
+    """One document of each group of equal texts: the one with the largest id,
+    and one row of it."""
+    groups = exact_dedup.exact_duplicates(_keyed(docs)).where("group_size > 1")
+    copies = groups.where(~F.col("kept")).select("doc_id", F.col("keep_id").alias("first"))
+    left = _without(docs, _surplus(docs, copies, F.max(F.struct("id", "doc_id"))))
+    repeated = Scratch(spark, "rows").keep("repeated", groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    rows = left.join(repeated.select(F.col("doc_id").alias("key")), _key() == F.col("key"), "left_semi")
+    once = rows.withColumn("key", _key()).dropDuplicates(["key"]).select(docs.columns)
+    return _without(left, repeated).unionAll(once)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    return _without(docs, similarity_join.near_duplicate_classes(docs).where("doc_id <> component_id"))
+    """One document of each class of near duplicates, the one with the smallest id."""
+    classes = similarity_join.near_duplicate_classes(_keyed(docs)).where("doc_id <> component_id")
+    copies = classes.select("doc_id", F.col("component_id").alias("first"))
+    return _without(docs, _surplus(docs, copies, F.min(F.struct(F.isnull("id"), "id", "doc_id"))))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return _without(docs, decontamination.contaminated(_keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix and the number of copies to take of each."""
-    mixed, _ = mixing.mix(Scratch(spark, "mix").keep("sizes", mixing.with_size(docs)))
-    return docs.join(mixed.where("copies > 0").select("doc_id", "copies"), "doc_id").select(*docs.columns, "copies")
+    mixed, _ = mixing.mix(Scratch(spark, "mix").keep("sizes", mixing.with_size(_keyed(docs))))
+    taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    return docs.join(taken, _key() == F.col("key")).select(*docs.columns, "copies")
 
 
 STAGES = [
