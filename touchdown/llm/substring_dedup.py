@@ -33,7 +33,7 @@ BLOCK_WORDS = 1_500_000
 GROUP_CHARACTERS = 8_000_000
 
 _MERGED = "doc_id bigint, start int, stop int"
-_INDEX = "part bigint, docs binary, starts binary, lengths binary, seeds binary, windows binary"
+_INDEX = "part bigint, docs binary, starts binary, lengths binary, windows binary"
 
 
 def _minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -56,11 +56,11 @@ def _stretches(docs: np.ndarray, starts: np.ndarray, *same: np.ndarray) -> tuple
     return first, np.diff(np.r_[first, len(docs)])
 
 
-def _packed(part: int, docs, starts, lengths, seeds, windows) -> pa.RecordBatch:
-    columns = (docs.astype(np.int64), starts.astype(np.int32), lengths.astype(np.int32), seeds.astype(np.uint64), windows.astype(np.uint32))
+def _packed(part: int, docs, starts, lengths, windows) -> pa.RecordBatch:
+    columns = (docs.astype(np.int64), starts.astype(np.int32), lengths.astype(np.int32), windows.astype(np.uint64))
     return pa.RecordBatch.from_arrays(
         [pa.array([part], pa.int64()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-        ["part", "docs", "starts", "lengths", "seeds", "windows"],
+        ["part", "docs", "starts", "lengths", "windows"],
     )
 
 
@@ -82,8 +82,7 @@ def _parse_block(block: list[tuple[int, np.ndarray]], parts: int) -> Iterator[pa
     old = ~new
     first, length = _stretches(docs[old], starts[old])
     if len(first):
-        none = np.empty(0, np.uint64)
-        yield _packed(int(docs[0]) % parts, docs[old][first], starts[old][first], length, none, none)
+        yield _packed(int(docs[0]) % parts, docs[old][first], starts[old][first], length, np.empty(0, np.uint64))
 
     docs, starts, seeds, windows = docs[new], starts[new], seeds[new], windows[new]
     first, length = _stretches(docs, starts, seeds)
@@ -97,7 +96,7 @@ def _parse_block(block: list[tuple[int, np.ndarray]], parts: int) -> Iterator[pa
     offsets = np.r_[0, ends]
     for a, b in zip(cuts[:-1], cuts[1:]):
         at = first[a:b]
-        yield _packed(int(part[a]), docs[at], starts[at], length[a:b], seeds[at], windows[place[offsets[a] : offsets[b]]])
+        yield _packed(int(part[a]), docs[at], starts[at], length[a:b], windows[place[offsets[a] : offsets[b]]])
 
 
 def _index(parts: int):
@@ -119,20 +118,19 @@ def _index(parts: int):
 def _merge(table: pa.Table) -> pa.Table:
     """Windows that an earlier place of another block holds, as factors, along
     with the factors found inside blocks."""
-    kinds = {"docs": np.int64, "starts": np.int32, "lengths": np.int32, "seeds": np.uint64, "windows": np.uint32}
+    kinds = {"docs": np.int64, "starts": np.int32, "lengths": np.int32, "windows": np.uint64}
     rows = [[np.frombuffer(r[k], t) for k, t in kinds.items()] for r in table.select(list(kinds)).to_pylist()]
     found = [r[:3] for r in rows if not len(r[3])]
     indexed = [r for r in rows if len(r[3])]
     if indexed:
-        docs, starts, lengths, seeds, windows = (np.concatenate(c) for c in zip(*indexed))
+        docs, starts, lengths, windows = (np.concatenate(c) for c in zip(*indexed))
         offsets = np.cumsum(lengths) - lengths
         order = np.lexsort((starts, docs))
-        docs, starts, lengths, seeds, offsets = docs[order], starts[order], lengths[order], seeds[order], offsets[order]
+        docs, starts, lengths, offsets = docs[order], starts[order], lengths[order], offsets[order]
         inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        windows = windows[inside + np.repeat(offsets, lengths)].astype(np.uint64)
-        keys = np.repeat(seeds, lengths) * np.uint64(0x9E3779B97F4A7C15) + (windows << np.uint64(31)) + windows
-        old = np.ones(len(keys), bool)
-        old[np.unique(keys, return_index=True)[1]] = False
+        windows = windows[inside + np.repeat(offsets, lengths)]
+        old = np.ones(len(windows), bool)
+        old[np.unique(windows, return_index=True)[1]] = False
         docs, starts = np.repeat(docs, lengths)[old], (np.repeat(starts, lengths) + inside)[old]
         first, length = _stretches(docs, starts)
         found.append([docs[first], starts[first], length])
