@@ -18,16 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose content is no text of the page.
-_SILENT = "script|style|noscript|template|iframe|object|svg|math|canvas|audio|video|textarea|select|title"
+#: Elements whose content is no text of the page; annotations repeat a formula
+#: in another notation.
+_SILENT = "script|style|noscript|template|iframe|object|svg|annotation-xml|annotation|canvas|audio|video|textarea|select|title"
+#: Those of them that end at their own tag if it closes itself.
+_SELF_CLOSING = r"<(?:svg|annotation-xml|annotation)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})\b[^<>]*+>.*?(?:</(?P=silent)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{_SELF_CLOSING}|<(?P<silent>{_SILENT})\b[^<>]*+>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*+>",
     re.S | re.I,
 )
 #: Elements inside a line of text; any other tag ends a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    # Formulas.
+    "maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: Elements that hold other blocks.
 CONTAINERS = frozenset("html head body nav header footer aside form article main section div ul ol dl table td tr tbody menu dialog figure blockquote".split())
@@ -132,7 +138,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool, bool]]:
             continue
         if tag == "a":
             linked = not token["close"]
-        elif tag == "br":
+        elif tag in ("br", "mtd"):
             parts.append((" ", False))
         if tag in INLINE:
             continue
