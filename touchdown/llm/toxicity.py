@@ -45,9 +45,10 @@ TOXIC_FROM = 0.3
 
 _EDGES = ".,;:!?\"'()[]{}*#%&$|-_/<>=~`«»¡¿…"
 _SIGNS = "0134578@$!|+9"
-_DISGUISED = re.compile(rf"^[a-z{re.escape(_SIGNS)}]*(?:[a-z][{re.escape(_SIGNS)}]|[{re.escape(_SIGNS)}][a-z])[a-z{re.escape(_SIGNS)}]*$")
+_DISGUISED = re.compile(rf"(?=[a-z{re.escape(_SIGNS)}]*+$).*?(?:[a-z][{re.escape(_SIGNS)}]|[{re.escape(_SIGNS)}][a-z])")
 _APART = re.compile(rf"(?<![^\s])(?:[a-z{re.escape(_SIGNS)}][ ._*-]){{3,}}[a-z{re.escape(_SIGNS)}](?![^\s.,;:!?])")
 _REPEATED = re.compile(r"([a-z])\1\1")
+_RUN = re.compile(r"(.)\1{3,}")
 _CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 0 for b in range(256)], np.int64)
 
 
@@ -86,10 +87,11 @@ def restore(word: str, model: np.ndarray) -> str:
             columns.append([x * n for x in letters for n in (1, 2)])
         else:
             columns += [list(letters)] * len(run[0])
-    paths = {0: (0.0, "")}  # by the last three letters
+    # By the last three letters: the score, and the letters as links to those before.
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     for options in [*columns, ["`"]]:  # the character before "a" stands for the word break
-        following: dict[int, tuple[float, str]] = {}
-        for state, (score, text) in paths.items():
+        following: dict[int, tuple[float, tuple | None]] = {}
+        for state, (score, before) in paths.items():
             for option in options:
                 at, total = state, score
                 for letter in option:
@@ -97,9 +99,13 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += float(model[at * _LETTERS + code])
                     at = (at * _LETTERS + code) % _LETTERS**3
                 if at not in following or total > following[at][0]:
-                    following[at] = (total, text + option)
+                    following[at] = (total, (before, option))
         paths = following
-    return max(paths.values())[1][:-1]
+    last, letters = max(paths.values(), key=lambda path: path[0])[1][0], []
+    while last:
+        last, option = last
+        letters.append(option)
+    return "".join(reversed(letters))
 
 
 def restored_words(text: str, decode) -> set[str]:
@@ -110,9 +116,10 @@ def restored_words(text: str, decode) -> set[str]:
         bare = word.strip(_EDGES)
         if bare.isalpha():
             words.add(decode(bare) if bare.isascii() and _REPEATED.search(bare) else bare)
-        elif len(word) <= 32:
+        else:
             signs = word.strip(".,;:?\"'()*#%&")
-            words.add(decode(signs) if _DISGUISED.match(signs) else bare)
+            # However long a run of equal characters, it reads as one of three.
+            words.add(decode(_RUN.sub(r"\1\1\1", signs)) if _DISGUISED.match(signs) else bare)
     words.update(decode(m[0]) for m in _APART.finditer(text))
     return words
 
