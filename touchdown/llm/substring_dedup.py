@@ -1,12 +1,12 @@
-"""Repeated passages by relative Lempel-Ziv parsing.
-
-Documents are read in reference blocks.  A block is parsed greedily against
-what came before it: windows of a fixed number of words that already occurred
-merge into factors, the longest stretches a document copies from the reference.
-First inside each block, then across all blocks: every block indexes the first
-occurrence of its windows under their minimizer (the smallest hash of a shorter
-run of words inside the window), so equal windows of any two blocks meet in one
-place, and neighbouring windows travel together.  A factor is at least one
+"""Repeated passages by hashed windows of words.
+
+A passage is repeated where windows of a fixed number of words occurred earlier.
+Documents are read in blocks.  Windows are compared first inside each block,
+then across all blocks: every block indexes the first occurrence of its windows
+under their minimizer (the smallest hash of a shorter run of words inside the
+window), so equal windows of any two blocks meet in one place, and neighbouring
+windows travel together.  Neighbouring windows that occurred earlier merge into
+a factor, even if they did so in different places.  A factor is at least one
 window long, and its ends are exact: they are the first and last window that
 occurred earlier.
 """
@@ -27,7 +27,7 @@ from touchdown.llm.words import ngram_hashes, utf8, word_hashes
 WINDOW = 20
 #: Words of the runs among which the minimizer is chosen.
 SEED = 8
-#: Words after which a reference block is closed.
+#: Words after which a block is closed.
 BLOCK_WORDS = 1_500_000
 #: Characters whose windows meet in one merge group, on average.
 GROUP_CHARACTERS = 8_000_000
