@@ -7,3 +7,14 @@ def test_long_words_are_read():
     # A made-up insult, stretched and disguised, and a made-up address.
     address = "http://example.org/a-long-path-to-some-page/1"
     assert toxicity.restored_words(f"1d1{'o' * 40}t {address}", str) == {"1d1ooot", address}
+
+
+def test_toxic_texts_count_beside_clean_ones_with_the_same_passage(spark):
+    # Made-up texts: every toxic one repeats a clean one with a smaller id.
+    rng = random.Random(2)
+    clean = [" ".join("".join(rng.choices("aeiourstln", k=6)) for _ in range(30)) for _ in range(200)]
+    texts = clean + [f"{t} idiot" for t in clean[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 200)) for i in range(240)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(docs, labels).collect()}
+    assert all((scores[i] >= toxicity.TOXIC_FROM) == (i >= 200) for i in scores)

@@ -212,8 +212,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     )
     marked = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").mapInArrow(_mark_copies, "doc_id bigint, text string, toxic int, kind bigint")
-    # Copies say nothing new about a word, so one of each kind is enough.
-    single = marked.groupBy("kind").agg(F.min(F.struct("doc_id", "text", "toxic")).alias("one")).select("one.text", "one.toxic")
+    # Copies say nothing new about a word, so one of each kind and label is enough.
+    single = marked.groupBy("kind", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("one")).select("one.text", "toxic")
     labelled = Scratch(spark, "toxicity").keep("labelled", single)
     known, share = toxic_terms(labelled, model)
     return texts.mapInArrow(_score(model, known, share), "doc_id bigint, score double, terms array<string>")
