@@ -63,9 +63,8 @@ def _none(v):
     return v
 
 
-def approaches(states: pd.DataFrame, lat0: float, lon0: float, airport: str = "LIS",
-               order: str = "record_id", max_km=40.0, landing_km=10.0, gap=3600) -> pd.DataFrame:
-    """The approaches table by the plain rules, one track at a time."""
+def sessions(states: pd.DataFrame, lat0: float, lon0: float, order: str = "record_id", max_km=40.0, gap=3600):
+    """(icao24, callsign, session, points in order) of every session near a place."""
     rows = []
     for r in states.itertuples(index=False):
         if r.icao24 is None or r.callsign is None:
@@ -76,40 +75,57 @@ def approaches(states: pd.DataFrame, lat0: float, lon0: float, airport: str = "L
         rows.append(dict(icao24=r.icao24, callsign=strip(r.callsign), t=int(r.snapshot_time), o=getattr(r, order),
                          g=_none(r.on_ground), d=d, alt=_none(r.baro_altitude), vel=_none(r.velocity),
                          vr=_none(r.vertical_rate)))
-    out = []
     tracks: dict = {}
     for p in rows:
         tracks.setdefault((p["icao24"], p["callsign"]), []).append(p)
     for (icao, cs), pts in tracks.items():
         pts.sort(key=lambda p: (p["t"], p["o"]))
         session, prev = 0, None
-        sessions: dict = {}
+        found: dict = {}
         for p in pts:
             if prev is None or p["t"] - prev["t"] > gap:
                 session += 1
-                p["prev_g"] = None
+                p["prev_g"] = p["prev_d"] = None
             else:
-                p["prev_g"] = prev["g"]
+                p["prev_g"], p["prev_d"] = prev["g"], prev["d"]
             p["session"] = session
-            sessions.setdefault(session, []).append(p)
+            found.setdefault(session, []).append(p)
             prev = p
-        for s, sp in sessions.items():
-            landing = next((p for p in sp if p["g"] is True and p["prev_g"] is False and p["d"] <= landing_km), None)
-            if landing is None:
-                continue
-            app = [p for p in sp if p["t"] <= landing["t"]]
-            air = [p for p in app if p["g"] is False]
-            ground = [p for p in app if p["g"] is True]
-            vrs = [p["vr"] for p in air if p["vr"] is not None]
-            out.append(dict(
-                airport=airport, icao24=icao, callsign=cs, session=s,
-                start_time=min(p["t"] for p in app), landing_time=ground[0]["t"],
-                detected=landing["t"], points=len(app), airborne_points=len(air),
-                start_distance=app[0]["d"], min_distance=min(p["d"] for p in app),
-                start_altitude=air[0]["alt"], last_airborne_altitude=air[-1]["alt"],
-                start_velocity=air[0]["vel"], last_airborne_velocity=air[-1]["vel"],
-                mean_vertical_rate=(sum(vrs) / len(vrs)) if vrs else None,
-            ))
+        for s, sp in found.items():
+            yield icao, cs, s, sp
+
+
+def is_landing(p, landing_km=10.0):
+    return p["g"] is True and p["prev_g"] is False and p["d"] <= landing_km
+
+
+def approach(points, landing_km=10.0):
+    """The detected landing of a session and its points up to it, or None."""
+    landing = next((p for p in points if is_landing(p, landing_km)), None)
+    return landing and (landing, [p for p in points if p["t"] <= landing["t"]])
+
+
+def approaches(states: pd.DataFrame, lat0: float, lon0: float, airport: str = "LIS",
+               order: str = "record_id", max_km=40.0, landing_km=10.0, gap=3600) -> pd.DataFrame:
+    """The approaches table by the plain rules, one track at a time."""
+    out = []
+    for icao, cs, s, sp in sessions(states, lat0, lon0, order, max_km, gap):
+        found = approach(sp, landing_km)
+        if found is None:
+            continue
+        landing, app = found
+        air = [p for p in app if p["g"] is False]
+        ground = [p for p in app if p["g"] is True]
+        vrs = [p["vr"] for p in air if p["vr"] is not None]
+        out.append(dict(
+            airport=airport, icao24=icao, callsign=cs, session=s,
+            start_time=min(p["t"] for p in app), landing_time=ground[0]["t"],
+            detected=landing["t"], points=len(app), airborne_points=len(air),
+            start_distance=app[0]["d"], min_distance=min(p["d"] for p in app),
+            start_altitude=air[0]["alt"], last_airborne_altitude=air[-1]["alt"],
+            start_velocity=air[0]["vel"], last_airborne_velocity=air[-1]["vel"],
+            mean_vertical_rate=(sum(vrs) / len(vrs)) if vrs else None,
+        ))
     df = pd.DataFrame(out)
     if df.empty:
         return df

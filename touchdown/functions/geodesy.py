@@ -162,16 +162,23 @@ def with_geodesic_km(
     return cur.select(*base, F.col(c("km")).alias(out))
 
 
+def _ecef_sql(lat: str, lon: str) -> tuple[str, str, str]:
+    """Earth-centred x, y and z (km) of a point on the ellipsoid."""
+    n = f"({_num(WGS84_A / 1000.0)} / sqrt(1.0D - {_num(WGS84_E2)} * pow(sin(radians({lat})), 2)))"
+    return (
+        f"{n} * cos(radians({lat})) * cos(radians({lon}))",
+        f"{n} * cos(radians({lat})) * sin(radians({lon}))",
+        f"{n} * {_num(1 - WGS84_E2)} * sin(radians({lat}))",
+    )
+
+
+def earth_centred_km(lat, lon) -> list[Column]:
+    """Earth-centred x, y and z (km) of a position on the ellipsoid."""
+    return [F.expr(axis) for axis in _ecef_sql(_name(lat), _name(lon))]
+
+
 def _chord_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    def ecef(lat, lon):
-        n = f"({_num(WGS84_A / 1000.0)} / sqrt(1.0D - {_num(WGS84_E2)} * pow(sin(radians({lat})), 2)))"
-        return (
-            f"{n} * cos(radians({lat})) * cos(radians({lon}))",
-            f"{n} * cos(radians({lat})) * sin(radians({lon}))",
-            f"{n} * {_num(1 - WGS84_E2)} * sin(radians({lat}))",
-        )
-
-    (x1, y1, z1), (x2, y2, z2) = ecef(lat1, lon1), ecef(lat2, lon2)
+    (x1, y1, z1), (x2, y2, z2) = _ecef_sql(lat1, lon1), _ecef_sql(lat2, lon2)
     chord = f"sqrt(pow({x1} - ({x2}), 2) + pow({y1} - ({y2}), 2) + pow({z1} - ({z2}), 2))"
     r2 = _num(2 * MEAN_RADIUS_KM)
     return f"(CASE WHEN {_valid_sql(lat1, lon1)} THEN {r2} * asin(least({chord} / {r2}, 1.0D)) END)"

@@ -162,6 +162,7 @@ def sessionize(
     gap_seconds: int = SESSION_GAP_SECONDS,
     chunk_seconds: int = TRACK_CHUNK_SECONDS,
     max_chunk_rows: int = MAX_CHUNK_ROWS,
+    previous: Sequence[str] = ("on_ground",),
 ) -> DataFrame:
     """Number sessions within each track.
 
@@ -169,7 +170,8 @@ def sessionize(
     Adds ``time_gap`` (seconds since the previous point, null at the first,
     0 for ties), ``session`` (from 1; a gap over ``gap_seconds`` starts a new
     one, exactly the gap continues) and ``previous_on_ground`` (on_ground of
-    the previous point of the same session, null at a session's start)."""
+    the previous point of the same session, null at a session's start), or the
+    like for each column of ``previous``."""
     keys, order = list(keys), list(order)
     t = F.col(order[0])
     gap = F.lit(gap_seconds)
@@ -203,7 +205,7 @@ def sessionize(
     w_chunk = Window.partitionBy(*keys, "__chunk").orderBy(*order)
     local = (
         chunked.withColumn("__prev_t", F.lag(t).over(w_chunk))
-        .withColumn("__prev_g", F.lag("on_ground").over(w_chunk))
+        .withColumn("__prev_g", F.lag(F.struct(*previous)).over(w_chunk))
         .withColumn("__brk", F.when(t - F.col("__prev_t") > gap, 1).otherwise(0))
         .withColumn(
             "__run",
@@ -214,7 +216,7 @@ def sessionize(
     summary = local.groupBy(*keys, "__chunk").agg(
         F.min(t).alias("__first_t"),
         F.max(t).alias("__last_t"),
-        F.max_by("on_ground", last).alias("__last_g"),
+        F.max_by(F.struct(*previous), last).alias("__last_g"),
         F.sum("__brk").alias("__brks"),
     )
     w_track = Window.partitionBy(*keys).orderBy("__chunk")
@@ -247,11 +249,11 @@ def sessionize(
             "session",
             (F.col("__before") + F.col("__sbrk") + F.col("__run")).cast("bigint"),
         )
-        .withColumn(
-            "previous_on_ground",
-            F.when(new_session, F.lit(None).cast("boolean"))
-            .when(first_in_chunk, F.col("__pl_g"))
-            .otherwise(F.col("__prev_g")),
+        .withColumns(
+            {
+                f"previous_{c}": F.when(new_session, None).when(first_in_chunk, F.col(f"__pl_g.{c}")).otherwise(F.col(f"__prev_g.{c}"))
+                for c in previous
+            }
         )
         .drop("__chunk", "__prev_t", "__prev_g", "__brk", "__run", "__pl_t", "__pl_g", "__sbrk", "__before")
     )

@@ -47,7 +47,8 @@ MEASURE_STRUCT_DDL = "struct<" + ", ".join(f"{n}: {t}" for n, t in MEASURE_FIELD
 # The feed writes -99.0 where a station has no value.
 SENTINEL = -99.0
 
-WEATHER_COLUMNS = ["weather_time", "airport", *MEASURES]
+WEATHER_FIELDS = [("weather_time", "timestamp"), ("airport", "string"), *MEASURE_FIELDS]
+WEATHER_COLUMNS = [n for n, _ in WEATHER_FIELDS]
 
 APPROACH_FIELDS: list[tuple[str, str]] = [
     ("approach_id", "bigint"),

@@ -18,17 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchdown.operators.maintenance import (
-    batch_points,
-    merge_tracks,
-    merge_weather,
-    numbered,
-    recompute_tracks,
-    weather_table,
-)
+from touchdown.operators.approaches import approaches_table
+from touchdown.operators.maintenance import batch_points, merge_weather, weather_table
 from touchdown.operators.quality import PROFILE_COLUMNS, proximity
+from touchdown.operators.track_hours import POINT_COLUMNS, hour_of, summarize_hours
 from touchdown.operators.tracks import TRACK_KEYS
-from touchdown.schemas import APPROACH_COLUMNS, DENSITY_RADII_KM, MEASURES
+from touchdown.plans.incremental import fold_hours, landed
+from touchdown.schemas import APPROACH_FIELDS, DENSITY_RADII_KM, MEASURES, WEATHER_FIELDS
 from touchdown.sources.snapshots import flatten_states, parse_snapshot_files, rejected_snapshot_files
 from touchdown.sources.store import TableStore
 from touchdown.sources.weather_docs import parse_weather_documents, weather_entries
@@ -100,6 +96,8 @@ def run_weather_stream(captures: DataFrame, store: TableStore, checkpoint: str)
         store.write("stream_weather", merged)
 
     _run(candidates, checkpoint, handle, output_mode="update")
+    if store.latest("stream_weather") is None:
+        return spark.createDataFrame([], ", ".join(map(" ".join, WEATHER_FIELDS)))
     return weather_table(store.read("stream_weather"))
 
 
@@ -108,28 +106,21 @@ def run_weather_stream(captures: DataFrame, store: TableStore, checkpoint: str)
 
 def run_density_stream(files: DataFrame, airports: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Running airborne counts per airport and radius over a stream of poll
-    documents.  Each micro-batch counts its own documents with a plain batch
-    plan and stores the nine partial counts under its batch id (a replayed
-    batch overwrites its own folder); the running total is their sum."""
-    spark = files.sparkSession
-    airports = airports.select("airport", "latitude", "longitude").persist()
+    documents.  The counts are kept in the checkpointed state; every batch
+    stores them anew, a few rows."""
+    states = flatten_states(parse_snapshot_files(files).drop("body"))
+    counts = proximity(states, airports, keep=()).groupBy("airport", "radius_km").agg(F.count(F.lit(1)).alias("records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        states = flatten_states(parse_snapshot_files(batch).drop("body"))
-        counts = proximity(states, airports, keep=()).groupBy("airport", "radius_km").agg(
-            F.count(F.lit(1)).alias("records")
-        )
-        counts.write.mode("overwrite").parquet(f"{store.path('stream_density')}/batch={batch_id}")
+        store.write("stream_density", batch)
 
-    _run(files, checkpoint, handle)
-    airports.unpersist()
-    grid = airports.select("airport", F.explode(F.array(*[F.lit(int(r)) for r in DENSITY_RADII_KM])).alias("radius_km"))
-    grid = grid.select("airport", F.col("radius_km").cast("bigint").alias("radius_km"))
-    if store.exists("stream_density"):
-        partial = spark.read.parquet(store.path("stream_density"))
-        totals = partial.groupBy("airport", "radius_km").agg(F.sum("records").alias("records"))
-    else:
-        totals = spark.createDataFrame([], "airport string, radius_km bigint, records bigint")
+    _run(counts, checkpoint, handle, output_mode="complete")
+    radii = F.array(*[F.lit(r).cast("bigint") for r in DENSITY_RADII_KM])
+    grid = airports.select("airport", F.explode(radii).alias("radius_km"))
+    found = store.latest("stream_density")
+    if found is None:
+        return grid.withColumn("records", F.lit(0).cast("bigint"))
+    totals = files.sparkSession.read.parquet(found)
     return grid.join(totals, ["airport", "radius_km"], "left").select(
         "airport", "radius_km", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
     )
@@ -187,26 +178,19 @@ def run_profile_stream(files: DataFrame, store: TableStore, checkpoint: str) ->
 def run_approaches_stream(states: DataFrame, airports: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep the approaches current from a stream of state vectors.
 
-    Each batch appends its points near the airport (one folder per batch),
-    then recomputes the tracks it touched over their whole history and
-    replaces their rows, so late rows may change or remove approaches reported
-    earlier."""
-    spark = states.sparkSession
+    The checkpointed state holds the points of every track by hour.  A batch
+    hands on only the hours it adds points to, whole; their summaries then bring
+    the stored sessions up to date.  So no stored point is read again, and a late
+    row may still change or remove an approach reported earlier."""
+    points = batch_points(states, airports)
+    values = [c for c in POINT_COLUMNS if c not in TRACK_KEYS]
+    hours = points.groupBy(*TRACK_KEYS, hour_of("snapshot_time").alias("hour")).agg(F.collect_list(F.struct(*values)).alias("points"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        points_root = store.path("stream_points")
-        batch_points(batch, airports).write.mode("overwrite").parquet(f"{points_root}/batch={batch_id}")
-        new_pts = spark.read.parquet(f"{points_root}/batch={batch_id}")
-        touched = new_pts.select(*TRACK_KEYS).distinct()
-        all_points = spark.read.parquet(points_root).drop("batch")
-        previous = store.latest("stream_summaries")
-        merged = merge_tracks(
-            None if previous is None else spark.read.parquet(previous), recompute_tracks(all_points, touched), touched
-        )
-        store.write("stream_summaries", merged)
+        fold_hours(store, summarize_hours(batch.select(*TRACK_KEYS, F.inline("points"))), batch_id)
 
-    _run(states, checkpoint, handle)
-    found = store.latest("stream_summaries")
+    _run(hours, checkpoint, handle, output_mode="update")
+    found = store.latest("track_sessions")
     if found is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in APPROACH_COLUMNS)).drop("approach_id")
-    return numbered(spark.read.parquet(found)).drop("approach_id")
+        return states.sparkSession.createDataFrame([], ", ".join(map(" ".join, APPROACH_FIELDS))).drop("approach_id")
+    return approaches_table(landed(store.spark.read.parquet(found))).drop("approach_id")
