@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 #: Elements whose content is no text of the page; annotations repeat a formula
 #: in another notation.
 _SILENT = "script|style|noscript|template|iframe|object|svg|annotation-xml|annotation|canvas|audio|video|textarea|select|title"
-#: Those of them that end at their own tag if it closes itself.
-_SELF_CLOSING = r"<(?:svg|annotation-xml|annotation)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+#: Attributes may hold angle brackets in quotes.
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
+#: Silent elements that end at their own tag if it closes itself.
+_SELF_CLOSING = rf"<(?:svg|annotation-xml|annotation)\b{_ATTRIBUTES}(?<=/)>"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|{_SELF_CLOSING}|<(?P<silent>{_SILENT})\b[^<>]*+>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*+>",
+    rf"<!--.*?(?:-->|\Z)|{_SELF_CLOSING}|<(?P<silent>{_SILENT})\b(?:{_ATTRIBUTES}|[^<>]*+)>.*?(?:</(?P=silent)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>{_ATTRIBUTES})>|<[!?/][^<>]*+>",
     re.S | re.I,
 )
 #: Elements inside a line of text; any other tag ends a block.
@@ -40,11 +42,13 @@ CONTAINERS = frozenset("html head body nav header footer aside form article main
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and parts of class, id and role names, of what surrounds an article.
 SURROUNDING = frozenset("head nav footer aside form menu dialog".split())
-_AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|sidebar|side|nav|navigation|navbar|menu|breadcrumbs?|footer|masthead|header|"
-    r"comments?|respond|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|widget|login|search|copyright|contentinfo|complementary)(?:$|[\s_-])",
-    re.I,
+AROUND = frozenset(
+    "ad ads advert adverts advertisement banner promo sponsor sponsored sidebar nav navigation navbar menu breadcrumb breadcrumbs foot footer masthead header "
+    "comment comments respond replies cookie cookies consent notice alert popup modal newsletter subscribe share social related widget login search copyright "
+    "contentinfo complementary".split()
 )
+#: Parts of such names that say nothing by themselves.
+_PLAIN = frozenset("area bar block bottom box buttons container content form group inner left links list main outer page right section site top wrap wrapper".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "surrounding", "heading")
@@ -55,6 +59,7 @@ LABELLED = (
     (60, 0.0, 45, 0.0, 70, 0.0, 0, 0, 0, 1), (35, 0.1, 80, 0.0, 50, 0.0, 0, 0, 0, 1), (120, 0.02, 6, 0.0, 4, 1.0, 0, 0, 0, 1),
     (18, 0.0, 40, 0.0, 55, 0.0, 0, 0, 0, 1), (5, 0.0, 60, 0.0, 48, 0.0, 0, 0, 0, 1), (8, 0.0, 30, 0.0, 25, 0.1, 0, 0, 0, 1),
     (25, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1), (2, 0.0, 40, 0.0, 30, 0.0, 0, 0, 0, 1), (16, 0.0, 3, 1.0, 40, 0.0, 0, 0, 0, 1), (90, 0.3, 50, 0.1, 60, 0.0, 0, 0, 0, 1),
+    (40, 0.0, 45, 0.0, 5, 1.0, 0, 0, 0, 1), (25, 0.0, 70, 0.0, 3, 1.0, 0, 0, 0, 1), (18, 0.1, 30, 0.0, 8, 0.9, 0, 0, 0, 1),
     # Link lists, labels and short notes without any hint.
     (3, 1.0, 2, 1.0, 4, 1.0, 0, 0, 0, 0), (12, 0.9, 3, 1.0, 10, 1.0, 0, 0, 0, 0), (2, 0.0, 3, 1.0, 1, 1.0, 0, 0, 0, 0),
     (4, 0.0, 2, 1.0, 3, 0.0, 0, 0, 0, 0), (30, 0.8, 4, 1.0, 25, 0.9, 0, 0, 0, 0), (6, 0.0, 5, 0.5, 2, 1.0, 0, 0, 0, 0),
@@ -65,6 +70,9 @@ LABELLED = (
     # Inside an article, short blocks and lists of references count too.
     (1, 0.0, 6, 0.0, 3, 0.0, 1, 0, 0, 1), (4, 0.0, 3, 1.0, 2, 0.0, 1, 0, 1, 1), (70, 0.0, 60, 0.0, 40, 0.0, 1, 0, 0, 1),
     (5, 1.0, 30, 0.0, 4, 1.0, 1, 0, 0, 1), (12, 0.4, 2, 0.0, 0, 0.0, 1, 0, 0, 1), (2, 0.0, 0, 0.0, 90, 0.0, 1, 0, 1, 1),
+    (80, 0.0, 2, 0.0, 3, 1.0, 1, 0, 0, 1), (3, 1.0, 80, 0.0, 0, 0.0, 1, 0, 0, 1), (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, 0, 1), (1, 0.0, 2, 1.0, 1, 1.0, 1, 0, 0, 1),
+    (3, 0.0, 40, 0.0, 4, 1.0, 1, 0, 1, 1), (2, 0.0, 5, 0.0, 3, 1.0, 1, 0, 1, 1), (30, 0.8, 4, 1.0, 25, 0.9, 1, 0, 0, 1), (4, 0.0, 2, 1.0, 3, 0.0, 1, 0, 0, 1),
+    (1, 1.0, 80, 0.0, 90, 0.0, 1, 0, 0, 1), (3, 0.0, 4, 0.0, 0, 0.0, 1, 0, 0, 1), (6, 0.0, 5, 0.5, 2, 1.0, 1, 0, 0, 1), (12, 0.9, 3, 1.0, 10, 1.0, 1, 0, 0, 1),
     # What surrounds an article stays out, however long.
     (80, 0.0, 70, 0.0, 60, 0.0, 0, 1, 0, 0), (9, 0.0, 4, 1.0, 6, 0.0, 0, 1, 0, 0), (15, 0.0, 90, 0.0, 0, 0.0, 0, 1, 0, 0),
     (40, 0.1, 30, 0.0, 20, 0.2, 1, 1, 0, 0), (3, 1.0, 3, 1.0, 4, 1.0, 1, 1, 0, 0), (5, 0.0, 6, 0.0, 70, 0.0, 0, 1, 1, 0),
@@ -112,6 +120,16 @@ def block_tree() -> Tree:
     return train_tree(LABELLED)
 
 
+def names_surroundings(names: str) -> bool:
+    """Whether a class, id or role name stands for what surrounds an article.  A
+    name counts as a whole: ``share-price`` has a part that tells of something else."""
+    for name in names.lower().split():
+        parts = {p for p in re.split(r"[_-]+|\d+", name) if p} - _PLAIN
+        if parts and parts <= AROUND:
+            return True
+    return False
+
+
 def text_blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool, bool]]:
     """(text, words, words in links, in article, in surroundings, heading) of
     every block with text, in page order."""
@@ -157,7 +175,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool, bool]]:
             elif not token["rest"].endswith("/"):
                 article, around = opened[-1][1:] if opened else (False, False)
                 named = " ".join("".join(n) for n in _NAMES.findall(token["rest"])) if tag not in ("html", "body") else ""
-                around |= tag in SURROUNDING or tag == "header" and not article or bool(named and tag not in ("article", "main") and _AROUND.search(named))
+                around |= tag in SURROUNDING or tag == "header" and not article or tag not in ("article", "main") and names_surroundings(named)
                 open_tags[tag] += 1
                 opened.append((tag, article or tag in ("article", "main"), around))
         else:
