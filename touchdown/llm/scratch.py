@@ -34,3 +34,7 @@ class Scratch:
             self._names.remove(name)
             path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def drop_others(self, *kept: str) -> None:
+        """Delete all tables that this object wrote but those ``kept``."""
+        self.drop(*(self._names - set(kept)))

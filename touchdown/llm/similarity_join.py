@@ -9,7 +9,8 @@ accordingly more before their sets are compared.
 Links are transitive in the result, so pairs that are already in one class are
 never compared.  Each shared shingle first links its documents to a few leaders,
 those with the fewest rarer shingles; the classes found so far then leave fewer pairs for the next round,
-which takes four times as many leaders, until no pair is left.
+which takes many times as many leaders, until no pair is left.  The texts of
+documents that may have pairs are set aside once, one per distinct set.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ SKETCH_PART = 1 << 16
 #: Partial tables that one task adds up.
 SKETCH_FAN_IN = 64
 #: Leaders per shared shingle in the first round, and their growth per round.
-LEADERS, GROWTH = 4, 4
+LEADERS, GROWTH = 4, 16
 #: Levels that order the members of a bucket, per set.
 LEVELS = 200
 #: Expected candidates above which a prefix gets longer, and the most places it gains.
@@ -124,10 +125,14 @@ def _prefixes(n: int, percent: int, sketch):
 
 
 def _sets(n: int):
+    """Whole sets; texts that share only an id with the one wanted are left out."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py(), n).tobytes() for t in utf8(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "set"])
+            nodes = signed(np.array([xxhash.xxh3_64_intdigest(s) for s in found], np.uint64))
+            whole = pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "set"])
+            yield whole.filter(pa.array(nodes == batch.column("node").to_numpy()))
 
     return sets
 
@@ -215,6 +220,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     )
     place = (F.col("ahead") + F.col("peers") * (F.xxhash64("node").cast("double") / 2.0**64 + 0.5)).alias("place")
     met = scratch.keep("buckets", met.withColumn("level", level).join(levels, ["token", "level"]).select("token", "node", "size", "position", "members", place))
+    scratch.drop("met")
     largest = met.agg(F.max("members")).first()[0] or 0
 
     crowd = met.groupBy("node").agg(F.sum(F.col("members") - 1).alias("expected"))
@@ -223,8 +229,11 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     first = scratch.keep("candidates", first)
     long = scratch.keep("long", prefixes.join(first, "node").dropDuplicates(["node"]).select("node", "size", "extra", "prefix"))
     scratch.drop("prefixes")
+    own_text = first.select("node", F.col("doc_id").alias("first_id"))
+    chosen = texts.join(own_text, F.col("doc_id") == F.col("first_id")).select("node", "text")
+    chosen = scratch.keep("texts", chosen)
 
-    labels = first.select("node", F.col("doc_id").alias("label"))
+    labels, latest = first.select("node", F.col("doc_id").alias("label")), "candidates"
     for number in count():
         low, high = LEADERS * GROWTH ** (number - 1) if number else 0, LEADERS * GROWTH**number
         if low >= largest:
@@ -245,14 +254,15 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         if pairs.isEmpty():
             continue
         # Whole sets, of the documents in these pairs only.
-        paired = first.join(pairs.select("a").unionAll(pairs.select("b")).withColumnRenamed("a", "node"), "node", "left_semi")
-        chosen = texts.join(paired, "doc_id").dropDuplicates(["node"]).select("node", "text")
-        sets = scratch.keep(f"sets{number}", chosen.mapInArrow(_sets(n), "node bigint, set binary"))
+        paired = pairs.select("a").unionAll(pairs.select("b")).withColumnRenamed("a", "node").distinct()
+        sets = scratch.keep(f"sets{number}", chosen.join(paired, "node", "left_semi").mapInArrow(_sets(n), "node bigint, set binary"))
         whole = [sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab"]
         links = scratch.keep(f"links{number}", pairs.join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint"))
         scratch.drop(f"sets{number}", f"pairs{number}")
         if not links.isEmpty():
-            labels = scratch.keep(f"labels{number}", _classes(scratch, f"classes{number}", links, labels))
+            latest = f"labels{number}"
+            labels = scratch.keep(latest, _classes(scratch, f"classes{number}", links, labels))
+    scratch.drop_others("profiles", latest)
     # Sets without candidates are named by their own smallest document.
     own = sizes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("own")).where("own is not null")
     named = own.join(labels, "node", "left").select("node", F.coalesce("label", "own").alias("component_id"))
