@@ -186,7 +186,8 @@ def without_repeated_bytes(docs: DataFrame, window: int = 200, anchor: int = ANC
     segments = scratch.keep("segments", texts.mapInArrow(_segments(window, anchor, STEP), "key bigint, start bigint, length int, anchor bigint, content bigint"))
 
     seen = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
-    several = seen.where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
+    # Written first, so that Spark can split the segments of a common anchor over many tasks.
+    several = scratch.keep("several", seen.where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike")))
     met = scratch.keep("met", segments.join(several, "anchor"))
     scratch.drop("segments")
     span = ["key", F.col("start").alias("lo"), (F.col("start") + F.col("length")).alias("hi")]
