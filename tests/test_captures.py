@@ -35,6 +35,10 @@ def test_snapshot_captures_round_trip(spark, tmp_path):
     cols = ["snapshot_time", "n", *STATE_NAMES]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    # Every document has its own name, and writing again adds none.
+    assert back.select("file_name", "position").distinct().count() == back.count() == states.count()
+    state_jobs.write_snapshot_captures(spark, folder, target)
+    assert read_capture_folder(spark, target, glob="*.txt", one_per_line=True).count() == written.count()
     labels = {r.label for r in written.collect()}
     assert all(len(x) == 15 and x[8] == "_" for x in labels)
 
@@ -44,7 +48,9 @@ def test_weather_captures_round_trip(spark, tmp_path):
     target = str(tmp_path / f"wx-{uuid.uuid4().hex}")
     written = weather_jobs.write_weather_captures(spark, folder, target)
     assert written.count() > 1
-    docs = read_capture_folder(spark, target, glob="*.txt")
+    weather_jobs.write_weather_captures(spark, folder, target)
+    docs = read_capture_folder(spark, target, glob="*.txt", one_per_line=True)
+    assert docs.count() == docs.select("file_name").distinct().count() == written.count()
     back = weather_from_captures(parse_weather_documents(docs))
     want = inputs.feed_weather(spark, folder)
     cols = ["airport", "weather_time", *MEASURES]
@@ -58,5 +64,5 @@ def test_feed_documents_keep_empty_responses_and_fetch_order(spark, tmp_path):
     feed = [(1, "2026-08-02 00:00:05.100", "{}"), (10, "2026-08-02 00:00:07.900", '{"2026-08-01T10:00": {}}'), (9, "2026-08-02 00:00:07.200", '{"2026-08-01T10:00": {}, "2026-08-01T10:00": {}}')]
     df = spark.createDataFrame(feed, "fetch_id bigint, at string, body string").selectExpr("fetch_id", "cast(at as timestamp) fetched_at", "body")
     airports = spark.createDataFrame([("s1", "LIS")], "station_id string, airport string")
-    rows = relabelled_feed_documents(parse_weather_documents(df), airports).orderBy("capture").collect()
+    rows = relabelled_feed_documents(parse_weather_documents(df), airports).orderBy("name").collect()
     assert [(r.fetch_id, r.hours) for r in rows] == [(1, 0), (9, 1), (10, 1)]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,14 @@ WGS84_E2 = WGS84_F * (2 - WGS84_F)
 # Mean Earth radius (km) that bends the chord between two points to an arc.
 MEAN_RADIUS_KM = 6371.0088
 
-# Vincenty's lambda contracts by about f per step; four steps reach double precision
-# for every pair of points that are not nearly antipodal.
+# Vincenty's lambda contracts by about f per step.  After four steps the relative error is
+# below 2e-10 for points up to 160 degrees apart, and grows fast beyond.
 VINCENTY_STEPS = 4
+OPPOSITE_COSINE = math.cos(math.radians(160))
+# Halvings that find the course between nearly opposite points, and the nodes and weights of
+# the Gauss-Legendre rule for the integrals along it.
+HALVINGS = 55
+NODES = list(zip(*np.polynomial.legendre.leggauss(12)))
 
 # The chord-to-arc formula stays within CHORD_ERROR_KM of the ellipsoidal distance for
 # pairs up to CHORD_EXACT_KM apart, and within CHORD_ERROR_SHARE of it up to a quarter of
@@ -118,6 +124,46 @@ def _length_sql(c) -> dict[str, str]:
     return {"km": f"({_num(WGS84_B / 1000.0)} * {big_a} * ({sigma} - {delta}))"}
 
 
+def _let(value: str, name: str, body: str) -> str:
+    """SQL of ``body`` with ``name`` standing for ``value``, computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _opposite_sql(c) -> str:
+    """Distance (km) between nearly opposite points, where Vincenty's iteration
+    does not converge.
+
+    The start is the point farther from the equator, on the southern side.  The
+    longitude that a geodesic gains until it reaches the other latitude then
+    rises with its course at the start, so halving finds the course.  Longitude
+    and length are integrals over the auxiliary sphere.  What the longitude still
+    lacks is made up by its effect on the length."""
+    swap, sign = f"{c('cu1')} > {c('cu2')}", f"-signum(CASE WHEN {c('cu1')} > {c('cu2')} THEN {c('su2')} ELSE {c('su1')} END)"
+    ends = (
+        f"named_struct('s1', -greatest(abs({c('su1')}), abs({c('su2')})), 'c1', least({c('cu1')}, {c('cu2')}),"
+        f" 's2', {sign} * CASE WHEN {swap} THEN {c('su1')} ELSE {c('su2')} END, 'c2', greatest({c('cu1')}, {c('cu2')}),"
+        f" 'l', abs(pmod({c('big_l')} + pi(), 2.0D * pi()) - pi()))"
+    )
+    nodes = "array(" + ", ".join(f"named_struct('x', {_num(x)}, 'w', {_num(w)})" for x, w in NODES) + ")"
+    root = "sqrt(1.0D + k.k2 * pow(sin(k.middle + k.half * n.x), 2))"
+    sums = _let(root, "r", f"named_struct('way', a.way + n.w * r, 'turn', a.turn + n.w * {_num(2 - WGS84_F)} / (1.0D + {_num(1 - WGS84_F)} * r))")
+    integrals = f"aggregate({nodes}, named_struct('way', 0.0D, 'turn', 0.0D), (a, n) -> {sums})"
+    result = (
+        "named_struct('way', k.half * i.way, 'sa', g.sa, 'l', atan2(g.sa * sin(g.to), cos(g.to)) - atan2(g.sa * sin(g.from), cos(g.from))"
+        f" - {_F} * g.sa * k.half * i.turn)"
+    )
+    arc = f"named_struct('k2', {_E2P} * (1.0D - g.sa * g.sa), 'half', (g.to - g.from) / 2.0D, 'middle', (g.to + g.from) / 2.0D)"
+    legs = (
+        "named_struct('sa', sin(course) * p.c1, 'from', -abs(atan2(p.s1, cos(course) * p.c1)),"
+        " 'to', atan2(p.s2, sqrt(greatest(0.0D, pow(cos(course) * p.c1, 2) + p.c2 * p.c2 - p.c1 * p.c1))))"
+    )
+    along = _let(legs, "g", _let(arc, "k", _let(integrals, "i", result)))
+    halve = _let("(b.lo + b.hi) / 2.0D", "course", _let(f"{along}.l < p.l", "short", "named_struct('lo', if(short, course, b.lo), 'hi', if(short, b.hi, course))"))
+    found = f"aggregate(sequence(1, {HALVINGS}), named_struct('lo', 0.0D, 'hi', pi()), (b, step) -> {halve}, b -> b.hi)"
+    length = f"{_num(WGS84_B / 1000)} * e.way + {_num(WGS84_A / 1000)} * e.sa * (p.l - e.l)"
+    return _let(ends, "p", _let(found, "course", _let(along, "e", length)))
+
+
 def valid_position(lat, lon) -> Column:
     """True when both coordinates are present, not NaN and in range."""
     return F.expr(_valid_sql(_name(lat), _name(lon)))
@@ -131,6 +177,7 @@ def with_geodesic_km(
     lat2=None,
     lon2=None,
     steps: int = VINCENTY_STEPS,
+    anywhere: bool = True,
 ) -> DataFrame:
     """Add column ``out``: the WGS-84 ellipsoidal distance in km from
     (lat1, lon1) to (lat2, lon2); null for a missing, NaN or out-of-range first
@@ -138,9 +185,10 @@ def with_geodesic_km(
 
     Each argument is a column name or a number (an airport point becomes
     literals that Catalyst folds).  Each step of Vincenty's iteration is two
-    projections, fused again by codegen.  Accuracy is that of converged
-    Vincenty, about 1e-12 relative; pairs that are nearly antipodal, far
-    outside any regional use, may not converge."""
+    projections, fused again by codegen.  The relative error is below 1e-9
+    everywhere, and about 1e-11 up to a quarter of the globe.  Nearly opposite
+    points take a slower way, which pairs known to be closer than 17,000 km can
+    leave out (``anywhere=False``)."""
     lat1, lon1, lat2, lon2 = map(_name, (lat1, lon1, lat2, lon2))
     prefix = f"__{out}_"
 
@@ -159,7 +207,11 @@ def with_geodesic_km(
         carried = [F.col(c(k)) for k in live if k not in new]
         cur = cur.select(*base, *fixed, *carried, *[F.expr(v).alias(prefix + k) for k, v in new.items()])
         live = [k for k in live if k not in new] + list(new)
-    return cur.select(*base, F.col(c("km")).alias(out))
+    if not anywhere:
+        return cur.select(*base, F.col(c("km")).alias(out))
+    apart = f"{c('su1')} * {c('su2')} + {c('cu1')} * {c('cu2')} * cos({c('big_l')})"
+    far = f"CASE WHEN {apart} < {_num(OPPOSITE_COSINE)} THEN {_opposite_sql(c)} ELSE {c('km')} END"
+    return cur.select(*base, F.expr(far).alias(out))
 
 
 def _ecef_sql(lat: str, lon: str) -> tuple[str, str, str]:

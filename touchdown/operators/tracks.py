@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.functions.columns import strip_whitespace
-from touchdown.functions.geodesy import bbox_prefilter, valid_position, with_geodesic_km, within_km
+from touchdown.functions.geodesy import QUARTER_KM, bbox_prefilter, valid_position, with_geodesic_km, within_km
 from touchdown.sources.store import spread
 from touchdown.schemas import (
     APPROACH_RADIUS_KM,
@@ -81,7 +81,7 @@ def _around(cell_x: Column) -> Column:
     return F.pmod(cell_x, F.lit(int(360 / GRID_DEGREES)))
 
 
-def _airport_cells(airports: DataFrame, radius_km: float) -> DataFrame:
+def airport_cells(airports: DataFrame, radius_km: float) -> DataFrame:
     """Every grid cell that a circle of ``radius_km`` around an airport touches."""
     lat, lon = F.col("airport_latitude"), F.col("airport_longitude")
     dlat = F.lit(radius_km / 110.0 + 0.01)
@@ -121,7 +121,7 @@ def near_airports(
     ``airports`` holds airport, airport_latitude, airport_longitude (see
     ``airport_points``).  Rows without a valid position pair with nothing."""
     g = F.lit(GRID_DEGREES)
-    cells = _airport_cells(airports, radius_km)
+    cells = airport_cells(airports, radius_km)
     located = spread(rows.where(valid_position(lat, lon))).select(
         "*",
         F.floor(F.col(lat) / g).alias("cell_y"),
@@ -138,7 +138,7 @@ def near_airports(
         .where(in_box)
         .where(within_km(lat, lon, "airport_latitude", "airport_longitude", radius_km))
     )
-    pairs = with_geodesic_km(pairs, distance, lat, lon, "airport_latitude", "airport_longitude")
+    pairs = with_geodesic_km(pairs, distance, lat, lon, "airport_latitude", "airport_longitude", anywhere=radius_km > QUARTER_KM)
     return pairs.drop("cell_y", "cell_x", "airport_latitude", "airport_longitude", "airport_dlat", "airport_dlon")
 
 

@@ -46,7 +46,7 @@ def close_encounters(states: DataFrame, km: float = SEPARATION_KM, metres: float
         .where((F.col("icao24_a") < F.col("icao24_b")) & (height < metres) & (straight < km * km))
         .withColumn("altitude_difference", height)
     )
-    pairs = with_geodesic_km(pairs, "distance_km", "latitude_a", "longitude_a", "latitude_b", "longitude_b")
+    pairs = with_geodesic_km(pairs, "distance_km", "latitude_a", "longitude_a", "latitude_b", "longitude_b", anywhere=False)
     closest = pairs.groupBy("icao24_a", "icao24_b", "snapshot_time").agg(F.min(F.struct("distance_km", "altitude_difference")).alias("closest"))
     return closest.where(F.col("closest.distance_km") < km).select("icao24_a", "icao24_b", "snapshot_time", "closest.*")
 

@@ -11,7 +11,7 @@ from touchdown.plans import inputs
 from touchdown.plans.approach_jobs import approaches, lisbon_stages
 from touchdown.schemas import ANALYTICAL_VIEW_COLUMNS, DEFAULT_AIRPORT, WEATHER_COLUMNS
 from touchdown.sources.snapshots import flatten_states, rejected_snapshot_files
-from touchdown.sources.store import TableStore
+from touchdown.sources.store import materialize, store_for
 from touchdown.sources.weather_docs import rejected_documents
 
 
@@ -33,7 +33,7 @@ def analytical(
 def build_analytical(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
     """Write the analytical table (approaches with the weather of their landing
     hour) and its coverage report; return the analytical rows."""
-    store = TableStore(spark)
+    store = store_for(spark, folder, "build_analytical")
     table = store.write_and_read("analytical", analytical(spark, folder, airport))
     store.write("weather_coverage", wx.coverage(table))
     return table
@@ -51,7 +51,7 @@ def analytical_all_airports(spark: SparkSession, folder: str) -> DataFrame:
     )
     table = approaches_table(stages.summaries, FIRST_GROUND, per_airport=True)
     joined = wx.attach_weather(table, inputs.weather(spark, folder), match_airport=True)
-    return TableStore(spark).write_and_read("analytical_all_airports", joined)
+    return store_for(spark, folder, "analytical_all_airports").write_and_read("analytical_all_airports", joined)
 
 
 def coverage_by_airport(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +67,14 @@ def coverage_by_airport(spark: SparkSession, folder: str) -> DataFrame:
 def analytical_detected_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The analytical table with the landing hour taken from the detected landing."""
     table = analytical(spark, folder, landing_point=DETECTED)
-    return TableStore(spark).write_and_read("analytical_detected", table)
+    return store_for(spark, folder, "analytical_detected_landing").write_and_read("analytical_detected", table)
 
 
 def analytical_sentinel_null(spark: SparkSession, folder: str) -> DataFrame:
     """The analytical table over weather whose -99 sentinels are null."""
     clean = wx.clean_sentinels(inputs.weather(spark, folder))
     table = analytical(spark, folder, weather=clean)
-    return TableStore(spark).write_and_read("analytical_clean", table)
+    return store_for(spark, folder, "analytical_sentinel_null").write_and_read("analytical_clean", table)
 
 
 def approach_weather_bands(spark: SparkSession, folder: str, wind_width: int = 10, temperature_width: int = 5) -> DataFrame:
@@ -100,9 +100,10 @@ def approach_weather_bands(spark: SparkSession, folder: str, wind_width: int = 1
 
 def feed_to_analytical(spark: SparkSession, folder: str) -> DataFrame:
     """The analytical table with weather taken straight from the station feed."""
-    store = TableStore(spark)
-    store.write("feed_quarantine", rejected_documents(inputs.parsed_feed(spark, folder), "fetch_id"))
-    table = analytical(spark, folder, weather=inputs.feed_weather(spark, folder))
+    store = store_for(spark, folder, "feed_to_analytical")
+    parsed = inputs.parsed_feed(spark, folder)
+    store.write("feed_quarantine", rejected_documents(parsed, "fetch_id"))
+    table = analytical(spark, folder, weather=inputs.feed_weather(spark, folder, parsed))
     return store.write_and_read("analytical_feed", table)
 
 
@@ -119,12 +120,14 @@ def analytical_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at each stage, from states to analytical rows.  Each count is
-    its own aggregate; only the six numbers reach the result."""
+    """Row counts at each stage, from states to analytical rows.
+
+    Every stage is written once and counted by what its files say of themselves;
+    landings are counted from the stored sessions."""
     stages = lisbon_stages(spark, folder)
-    weather = inputs.weather(spark, folder)
-    table = approaches_table(stages.summaries)
-    analytical_rows = wx.attach_weather(table, wx.weather_for(weather, DEFAULT_AIRPORT))
+    weather = materialize(inputs.weather(spark, folder))
+    table = materialize(approaches_table(stages.summaries))
+    analytical_rows = materialize(wx.attach_weather(table, wx.weather_for(weather, DEFAULT_AIRPORT)))
     parts = [
         ("states", inputs.aircraft_states(spark, folder)),
         ("weather", weather),
@@ -144,7 +147,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """The whole refresh from raw files: states, weather, approaches and
     analytical tables (each a new version, so a failed run leaves the previous
     tables readable), plus the quarantine; returns each stage's row count."""
-    store = TableStore(spark)
+    store = store_for(spark, folder, "refresh_all")
     parsed = inputs.parsed_snapshots(spark, folder)
     captures = inputs.parsed_captures(spark, folder)
     quarantine = rejected_snapshot_files(parsed).select(

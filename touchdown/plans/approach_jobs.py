@@ -24,7 +24,7 @@ from touchdown.operators.tracks import SESSION_KEYS, airport_points, airport_pos
 from touchdown.plans import inputs
 from touchdown.schemas import APPROACH_COLUMNS, DEFAULT_AIRPORT
 from touchdown.sources.snapshots import rejected_snapshot_files
-from touchdown.sources.store import TableStore, materialize, store_for
+from touchdown.sources.store import materialize, store_for
 
 
 def lisbon_stages(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT, rules: ApproachRules = ApproachRules()):
@@ -48,7 +48,7 @@ def build_approaches(spark: SparkSession, folder: str, airport: str = DEFAULT_AI
 def build_approaches_detected(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
     """The approaches table with landing_time taken from the detected landing."""
     df = approaches(spark, folder, airport, landing_point=DETECTED)
-    return TableStore(spark).write_and_read("approaches_detected", df)
+    return store_for(spark, folder, "build_approaches_detected").write_and_read("approaches_detected", df)
 
 
 def approaches_all_airports(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +58,14 @@ def approaches_all_airports(spark: SparkSession, folder: str) -> DataFrame:
         inputs.aircraft_states(spark, folder), inputs.airports(spark, folder), None, inputs.RECORD_ORDER
     )
     df = approaches_table(stages.summaries, FIRST_GROUND, per_airport=True)
-    return TableStore(spark).write_and_read("approaches_all_airports", df)
+    return store_for(spark, folder, "approaches_all_airports").write_and_read("approaches_all_airports", df)
 
 
 def snapshots_to_approaches(spark: SparkSession, folder: str, airport: str = DEFAULT_AIRPORT) -> DataFrame:
     """From stored poll documents to approaches in one job: quarantine bad
     files, write the flattened states, then detect approaches over them with
     (file_name, position) as the source order."""
-    store = TableStore(spark)
+    store = store_for(spark, folder, "snapshots_to_approaches")
     parsed = inputs.parsed_snapshots(spark, folder)
     store.write("snapshot_quarantine", rejected_snapshot_files(parsed))
     from touchdown.sources.snapshots import flatten_states

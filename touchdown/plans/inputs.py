@@ -39,7 +39,9 @@ def snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_weather_documents(spread(read_table(spark, folder, "weather_captures")))
+    """The stored weather captures, parsed once and written without their text;
+    quarantine, table and reports all read the result."""
+    return materialize(parse_weather_documents(spread(read_table(spark, folder, "weather_captures"))).drop("body"))
 
 
 def capture_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,20 +60,22 @@ def weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_weather_documents(spread(read_table(spark, folder, "station_feed")))
+    """The responses of the station feed, parsed once like the captures."""
+    return materialize(parse_weather_documents(spread(read_table(spark, folder, "station_feed"))).drop("body"))
 
 
-def feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+def feed_entries(spark: SparkSession, folder: str, parsed: DataFrame | None = None) -> DataFrame:
     """Station-feed entries of the airports' stations, relabelled by airport.
 
     An inner equi-join on the station id; the airports side is a small
     reference table that Spark broadcasts after measuring it."""
-    entries = weather_entries(parsed_feed(spark, folder), keep=["fetch_id", "fetched_at"], key_name="station_id")
+    parsed = parsed_feed(spark, folder) if parsed is None else parsed
+    entries = weather_entries(parsed, keep=["fetch_id", "fetched_at"], key_name="station_id")
     stations = airports(spark, folder).select("station_id", "airport")
     return entries.join(stations, ["station_id"])
 
 
-def feed_weather(spark: SparkSession, folder: str) -> DataFrame:
+def feed_weather(spark: SparkSession, folder: str, parsed: DataFrame | None = None) -> DataFrame:
     """The hourly weather table built from the raw station feed: per airport and
     hour, the entry of the response fetched first (then smallest fetch_id)."""
-    return earliest_observations(feed_entries(spark, folder), order=["fetched_at", "fetch_id"])
+    return earliest_observations(feed_entries(spark, folder, parsed), order=["fetched_at", "fetch_id"])

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.operators import quality
+from touchdown.operators.layout import by_place, search_costs
 from touchdown.plans import inputs
 from touchdown.schemas import POLL_BOX
-from touchdown.sources.snapshots import flatten_states, rejected_snapshot_files
-from touchdown.sources.store import TableStore, materialize
+from touchdown.sources.captures import snapshot_documents, write_documents
+from touchdown.sources.snapshots import flatten_states, pack_snapshots, rejected_snapshot_files
+from touchdown.sources.store import materialize, store_for
 
 
 def build_states(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the stored poll documents into the states table, one row per
     reported state; unusable files go to the quarantine table with their reason."""
-    store = TableStore(spark)
+    store = store_for(spark, folder, "build_states")
     parsed = inputs.parsed_snapshots(spark, folder)
     store.write("snapshot_quarantine", rejected_snapshot_files(parsed))
     return store.write_and_read("states", flatten_states(parsed))
@@ -155,15 +157,21 @@ def callsign_forms(spark: SparkSession, folder: str) -> DataFrame:
     return quality.callsign_forms(inputs.aircraft_states(spark, folder))
 
 
+def store_states_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the state table in files that each hold near places, replacing the
+    previous one, and report what a search around each airport has to read."""
+    states = inputs.aircraft_states(spark, folder)
+    stored = store_for(spark, folder, "states_by_place").write_and_read("states", by_place(states, states.count()))
+    return search_costs(stored, inputs.airports(spark, folder))
+
+
 def write_snapshot_captures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Pack the state table into one poll envelope per snapshot time and append
     each as a JSON capture document (null fields kept) under ``target``
-    (default: the warehouse's snapshot capture folder).  The states job reads
-    them back.  Returns label, snapshot_time and aircraft_count per document."""
-    from touchdown.sources.captures import snapshot_documents, write_documents
-    from touchdown.sources.snapshots import pack_snapshots
-
-    target = target or TableStore(spark).path("snapshot_captures")
+    (default: a folder of the warehouse kept for this input).  A document stored
+    before is not written again.  The states job reads them back.  Returns label,
+    snapshot_time and aircraft_count per document."""
+    target = target or store_for(spark, folder, "captures").path("snapshots")
     docs = materialize(snapshot_documents(pack_snapshots(inputs.aircraft_states(spark, folder))))
-    write_documents(docs, target, "capture_day")
+    write_documents(docs, target)
     return docs.select("label", "snapshot_time", "aircraft_count")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from touchdown.operators import weather as wx
 from touchdown.plans import inputs
 from touchdown.schemas import DEFAULT_AIRPORT, MEASURES, WEATHER_COLUMNS
-from touchdown.sources.store import TableStore, materialize
+from touchdown.sources.captures import relabelled_feed_documents, write_documents
+from touchdown.sources.store import materialize, store_for
 from touchdown.sources.weather_docs import rejected_documents
 
 WEATHER_ORDER = ["airport", "weather_time"]
@@ -18,7 +19,7 @@ def build_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Stored captures to the hourly weather table, one row per airport and
     hour, the earliest-named capture winning; rejected captures are
     quarantined.  Written ordered by airport, then weather_time."""
-    store = TableStore(spark)
+    store = store_for(spark, folder, "build_weather")
     parsed = inputs.parsed_captures(spark, folder)
     store.write("weather_quarantine", rejected_documents(parsed, "file_name"))
     table = inputs.weather_from_captures(parsed).select(*WEATHER_COLUMNS)
@@ -28,22 +29,24 @@ def build_weather(spark: SparkSession, folder: str) -> DataFrame:
 def build_weather_sentinel_null(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly weather table with every -99 sentinel turned into null."""
     table = wx.clean_sentinels(inputs.weather(spark, folder)).select(*WEATHER_COLUMNS)
-    return TableStore(spark).write_and_read("weather_clean", table, sort_by=WEATHER_ORDER)
+    return store_for(spark, folder, "build_weather_sentinel_null").write_and_read("weather_clean", table, sort_by=WEATHER_ORDER)
 
 
 def feed_to_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly weather table straight from raw station-feed responses."""
-    store = TableStore(spark)
-    store.write("feed_quarantine", rejected_documents(inputs.parsed_feed(spark, folder), "fetch_id"))
-    table = inputs.feed_weather(spark, folder).select(*WEATHER_COLUMNS)
+    store = store_for(spark, folder, "feed_to_weather")
+    parsed = inputs.parsed_feed(spark, folder)
+    store.write("feed_quarantine", rejected_documents(parsed, "fetch_id"))
+    table = inputs.feed_weather(spark, folder, parsed).select(*WEATHER_COLUMNS)
     return store.write_and_read("feed_weather", table, sort_by=WEATHER_ORDER)
 
 
 def select_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Feed entries of the airports' stations, relabelled by airport code;
     unparseable responses are quarantined."""
-    TableStore(spark).write("feed_quarantine", rejected_documents(inputs.parsed_feed(spark, folder), "fetch_id"))
-    return inputs.feed_entries(spark, folder).select(
+    parsed = inputs.parsed_feed(spark, folder)
+    store_for(spark, folder, "select_stations").write("feed_quarantine", rejected_documents(parsed, "fetch_id"))
+    return inputs.feed_entries(spark, folder, parsed).select(
         "fetch_id", "hour", "airport", "observation_null", *MEASURES
     )
 
@@ -112,14 +115,13 @@ def validate_weather_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_weather_captures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Turn each parseable station-feed response into an airport-keyed weather
-    capture document and append it under ``target`` (default: the warehouse's
-    weather capture folder); unparseable responses are quarantined.  The
-    weather job reads the documents back.  Returns fetch_id, label, hours and
+    capture document and append it under ``target`` (default: a folder of the
+    warehouse kept for this input); unparseable responses are quarantined, and a
+    document stored before is not written again.  The weather job reads the
+    documents back.  Returns fetch_id, label, hours and
     entries per written document."""
-    from touchdown.sources.captures import relabelled_feed_documents, write_documents
-
-    store = TableStore(spark)
-    target = target or store.path("weather_captures")
+    store = store_for(spark, folder, "write_weather_captures")
+    target = target or store_for(spark, folder, "captures").path("weather")
     parsed = inputs.parsed_feed(spark, folder)
     store.write("feed_quarantine", rejected_documents(parsed, "fetch_id"))
     docs = materialize(relabelled_feed_documents(parsed, inputs.airports(spark, folder)))

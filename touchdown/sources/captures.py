@@ -1,10 +1,9 @@
 """Writing raw capture documents.
 
-Documents are appended under the target, so existing captures are never
-overwritten.  Snapshot documents, of which there is one per poll, are written
-one per line into files under a folder per UTC day.  Weather documents, few but
-ranked by name, get a folder ``capture=<name>`` each.  ``read_capture_folder``
-reads both back, one row per document.
+Documents are appended as lines ``<name><tab><JSON text>``, in files under a
+folder per UTC day.  A name is written once: a run that is repeated, or goes on
+after a failure, adds only the documents that are missing.
+``read_capture_folder`` reads them back, one row per document with its name.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.schemas import STATE_NAMES
+from touchdown.sources.store import folder_exists
 
 
 def utc_label(epoch_seconds: str) -> F.Column:
@@ -23,10 +23,18 @@ def utc_label(epoch_seconds: str) -> F.Column:
     )
 
 
-def write_documents(docs: DataFrame, target: str, folder_col: str = "capture", text_col: str = "document") -> None:
-    """Append each row's ``text_col``, a JSON text without line breaks, as one
-    line of a file under ``target/<folder_col>=<value>``."""
-    docs.select(folder_col, F.col(text_col).alias("value")).write.mode("append").partitionBy(folder_col).text(target)
+def write_documents(docs: DataFrame, target: str) -> None:
+    """Append each row's ``document``, a JSON text without line breaks, under its
+    unique ``name`` and its ``capture_day``.
+
+    Only the days in ``docs`` are searched for documents stored before."""
+    spark = docs.sparkSession
+    if folder_exists(spark, target):
+        days = [row[0] for row in docs.select("capture_day").distinct().collect()]
+        stored = spark.read.schema("value string, capture_day string").text(target).where(F.col("capture_day").isin(days))
+        docs = docs.join(stored.select(F.substring_index("value", "\t", 1).alias("name")), "name", "left_anti")
+    lines = docs.select("capture_day", F.concat("name", F.lit("\t"), "document").alias("value"))
+    lines.write.mode("append").partitionBy("capture_day").text(target)
 
 
 def snapshot_documents(envelopes: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def snapshot_documents(envelopes: DataFrame) -> DataFrame:
         "snapshot_time",
         "aircraft_count",
         F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"),
-    ).withColumn("capture_day", F.left("label", F.lit(8)))
+    ).select("*", F.concat(F.lit("snapshot_"), "label").alias("name"), F.left("label", F.lit(8)).alias("capture_day"))
 
 
 def relabelled_feed_documents(parsed_feed: DataFrame, airports: DataFrame) -> DataFrame:
@@ -93,5 +101,6 @@ def relabelled_feed_documents(parsed_feed: DataFrame, airports: DataFrame) -> Da
             F.lit("weather_"),
             utc_label("unix_seconds(fetched_at)"),
             F.format_string("_%06d_f%019d", F.pmod(F.unix_micros("fetched_at"), F.lit(1_000_000)), F.col("fetch_id")),
-        ).alias("capture"),
+        ).alias("name"),
+        F.left(utc_label("unix_seconds(fetched_at)"), F.lit(8)).alias("capture_day"),
     )

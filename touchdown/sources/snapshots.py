@@ -40,6 +40,7 @@ def parse_snapshot_files(files: DataFrame, body: str = "body") -> DataFrame:
     parsed = doc.select(
         "*",
         (declared.isNotNull() & (variant_kind(declared) != "VOID")).alias("__declared"),
+        F.try_variant_get("__doc", "$.aircraft_count", "double").alias("__count"),
         F.when(is_json_integer(ts), F.try_variant_get("__doc", "$.timestamp", "bigint")).alias(
             "snapshot_time"
         ),
@@ -53,7 +54,7 @@ def parse_snapshot_files(files: DataFrame, body: str = "body") -> DataFrame:
         .when(F.col("snapshot_time").isNull(), F.lit(BAD_TIMESTAMP))
         .when(bad_states, F.lit(BAD_STATES))
         .when(
-            F.col("__declared") & ~F.col("aircraft_count").eqNullSafe(F.col("state_count").cast("bigint")),
+            F.col("__declared") & ~F.col("__count").eqNullSafe(F.col("state_count").cast("double")),
             F.lit(COUNT_MISMATCH),
         )
     )
@@ -63,7 +64,7 @@ def parse_snapshot_files(files: DataFrame, body: str = "body") -> DataFrame:
             "accepted",
             F.col("reason").isNull() | (F.col("reason") == F.lit(COUNT_MISMATCH)),
         )
-        .drop("__doc", "__declared")
+        .drop("__doc", "__declared", "__count")
     )
 
 

@@ -58,6 +58,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _fs(spark, path)
+    return bool(fs.exists(found))
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -78,8 +83,7 @@ class TableStore:
         return target
 
     def exists(self, name: str) -> bool:
-        fs, base = _fs(self.spark, self.path(name))
-        return bool(fs.exists(base))
+        return folder_exists(self.spark, self.path(name))
 
     def latest(self, name: str) -> str | None:
         fs, base = _fs(self.spark, self.path(name))

@@ -12,22 +12,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_capture_folder(spark: SparkSession, path: str, glob: str = "*.json", one_per_line: bool = False) -> DataFrame:
-    """Read every stored capture under ``path`` as one row per file, or per
-    line where documents were written ``one_per_line``: file_name, received_at (the file's modification time) and body (the whole
-    text).  Whole files cannot be split, so each file is one task input; keep
-    captures small and compact them into tables early."""
-    # Documents written by this library sit in folders named capture=<name>;
-    # that name, not the writer's part-file name, orders them.
-    folder_name = F.regexp_extract(F.col("_metadata.file_path"), r"capture=([^/]+)/[^/]*$", 1)
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(path, wholetext=not one_per_line)
-        .select(
-            F.when(folder_name != "", F.concat(folder_name, F.lit(".json")))
-            .otherwise(F.col("_metadata.file_name"))
-            .alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("body"),
-        )
-    )
+    """Read every stored capture under ``path``: file_name, received_at (the
+    file's modification time) and body.
+
+    A capture is a whole file, named by it, or with ``one_per_line`` a line that
+    starts with its name and a tab, as ``write_documents`` stores them.  Whole
+    files cannot be split, so each is one task input; keep them small and compact
+    them into tables early."""
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(path, wholetext=not one_per_line)
+    name, body = F.col("_metadata.file_name"), F.col("value")
+    if one_per_line:
+        name = F.concat(F.substring_index("value", "\t", 1), F.lit(".json"))
+        body = F.substring(F.col("value"), F.instr("value", "\t") + 1, F.length("value"))
+    return files.select(name.alias("file_name"), F.col("_metadata.file_modification_time").alias("received_at"), body.alias("body"))
