@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.llm.scratch import Scratch
+from touchdown.llm.scratch import Scratch, sent_if_small
 from touchdown.llm.words import signed, utf8
 
 #: Low bits of a fingerprint kept as its remainder.
@@ -115,9 +115,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         _partition_filters(blocks), "block bigint, quotients binary, runs binary, remainders binary, counts binary"
     )
     repeated = filters.groupBy("block").applyInArrow(_repeated, "fingerprint bigint")
-    suspects = digests.join(repeated, "fingerprint", "left_semi").select("doc_id")
+    suspects = scratch.keep("suspects", digests.join(repeated, "fingerprint", "left_semi").select("doc_id"))
     same_bytes = (
-        rows.join(suspects, "doc_id", "left_semi")
+        rows.join(sent_if_small(suspects, suspects.count()), "doc_id", "left_semi")
         .mapInArrow(_lower, "doc_id bigint, bytes binary")
         .groupBy("bytes")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

@@ -3,9 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchdown.sources.store import scratch_folder
 
+#: Rows of one or two numbers each that every executor may be sent: some 32 MB.
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(keys: DataFrame, rows: int) -> DataFrame:
+    """``keys``, a table of one or two numbers per row, to be broadcast if its
+    ``rows`` are few enough; otherwise both sides of its join are shuffled."""
+    return F.broadcast(keys) if rows <= SENT_ROWS else keys
+
 
 class Scratch:
     """Writes intermediate tables as Parquet beside the session's checkpoints.

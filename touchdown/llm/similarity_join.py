@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchdown.llm.scratch import Scratch
+from touchdown.llm.scratch import Scratch, sent_if_small
 from touchdown.llm.words import ngram_hashes, signed, utf8, word_hashes
 
 #: Cells of the table that estimates how common a shingle is, as a power of 2.
@@ -150,6 +150,11 @@ def _verify(percent: int):
     return verify
 
 
+def _nodes(pairs: DataFrame) -> DataFrame:
+    """The sets that stand in written ``pairs``, to pick their rows from a table."""
+    return sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 2 * pairs.count())
+
+
 def _prefixes_meet(percent: int) -> Column:
     """Whether a pair's prefixes, both lengthened by the smaller of their extra
     places, share that many shingles more than one.  A prefix that is its whole
@@ -229,7 +234,8 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     first = scratch.keep("candidates", first)
     long = scratch.keep("long", prefixes.join(first, "node").dropDuplicates(["node"]).select("node", "size", "extra", "prefix"))
     scratch.drop("prefixes")
-    own_text = first.select("node", F.col("doc_id").alias("first_id"))
+    crowded = first.count()
+    own_text = sent_if_small(first.select("node", F.col("doc_id").alias("first_id")), crowded)
     chosen = texts.join(own_text, F.col("doc_id") == F.col("first_id")).select("node", "text")
     chosen = scratch.keep("texts", chosen)
 
@@ -238,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         low, high = LEADERS * GROWTH ** (number - 1) if number else 0, LEADERS * GROWTH**number
         if low >= largest:
             break
-        known = met.where(F.col("members") > low).join(labels, "node")
+        known = met.where(F.col("members") > low).join(sent_if_small(labels, crowded), "node")
         members = {
             x: known.select("token", F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "position", "place", "label"))) for x in "ab"
         }
@@ -248,16 +254,18 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         # it in both; where too few are left, the sets cannot be similar.
         left = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
         alike = left * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
-        pairs = leaders.join(members["b"], "token").where(later & alike & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
-        ends = [long.select(*(F.col(c).alias(x if c == "node" else f"{c}_{x}") for c in long.columns)) for x in "ab"]
-        pairs = scratch.keep(f"pairs{number}", pairs.join(ends[0], "a").join(ends[1], "b").where(_prefixes_meet(percent)).select("a", "b"))
+        found = leaders.join(members["b"], "token").where(later & alike & (F.col("label_a") != F.col("label_b"))).select("a", "b").distinct()
+        found = scratch.keep(f"found{number}", found)
+        near = long.join(_nodes(found), "node", "left_semi")
+        ends = [near.select(*(F.col(c).alias(x if c == "node" else f"{c}_{x}") for c in long.columns)) for x in "ab"]
+        pairs = scratch.keep(f"pairs{number}", found.join(ends[0], "a").join(ends[1], "b").where(_prefixes_meet(percent)).select("a", "b"))
+        scratch.drop(f"found{number}")
         if pairs.isEmpty():
             continue
         # Whole sets, of the documents in these pairs only.
-        paired = pairs.select("a").unionAll(pairs.select("b")).withColumnRenamed("a", "node").distinct()
-        sets = scratch.keep(f"sets{number}", chosen.join(paired, "node", "left_semi").mapInArrow(_sets(n), "node bigint, set binary"))
+        sets = scratch.keep(f"sets{number}", chosen.join(_nodes(pairs), "node", "left_semi").mapInArrow(_sets(n), "node bigint, set binary"))
         whole = [sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab"]
-        links = scratch.keep(f"links{number}", pairs.join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint"))
+        links = scratch.keep(f"links{number}", sent_if_small(pairs, pairs.count()).join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint"))
         scratch.drop(f"sets{number}", f"pairs{number}")
         if not links.isEmpty():
             latest = f"labels{number}"
