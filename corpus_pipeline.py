@@ -60,8 +60,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     repeated = Scratch(spark, "rows").keep("repeated", groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return left
-    rows = left.join(repeated.select(F.col("doc_id").alias("key")), _key() == F.col("key"), "left_semi")
-    once = rows.withColumn("key", _key()).dropDuplicates(["key"]).select(docs.columns)
+    rows = left.join(repeated.select(F.col("doc_id").alias("repeated_key")), _key() == F.col("repeated_key"), "left_semi")
+    once = rows.withColumn("row_key", _key()).dropDuplicates(["row_key"]).select(docs.columns)
     return _without(left, repeated).unionAll(once)
 
 
@@ -78,10 +78,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix and the number of copies to take of each."""
+    """The documents of the mix and the number of copies to take of each, which
+    replaces a column of that name."""
     mixed, _ = mixing.mix(Scratch(spark, "mix").keep("sizes", mixing.with_size(_keyed(docs))))
-    taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
-    return docs.join(taken, _key() == F.col("key")).select(*docs.columns, "copies")
+    taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("taken_key")).agg(F.max("copies").alias("times_taken"))
+    return docs.join(taken, _key() == F.col("taken_key")).select(*(c for c in docs.columns if c != "copies"), F.col("times_taken").alias("copies"))
 
 
 STAGES = [
