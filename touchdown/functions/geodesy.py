@@ -169,6 +169,11 @@ def valid_position(lat, lon) -> Column:
     return F.expr(_valid_sql(_name(lat), _name(lon)))
 
 
+def real_position(lat="latitude", lon="longitude") -> Column:
+    """A valid position other than exactly 0/0, which is a decoder fault."""
+    return valid_position(lat, lon) & ((F.col(lat) != 0) | (F.col(lon) != 0))
+
+
 def with_geodesic_km(
     df: DataFrame,
     out: str,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchdown.functions.geodesy import earth_centred_km, valid_position, with_geodesic_km
+from touchdown.functions.geodesy import earth_centred_km, real_position, with_geodesic_km
+from touchdown.operators.medians import exact_medians
 from touchdown.operators.tracks import is_landing_candidate
 from touchdown.schemas import LANDING_RADIUS_KM
 
@@ -13,12 +14,17 @@ from touchdown.schemas import LANDING_RADIUS_KM
 SEPARATION_KM, SEPARATION_METRES = 9.3, 300.0
 #: Side of the cubes, in km, in which aircraft are looked up.
 CUBE_KM = 50.0
+#: Side of the cells, in degrees, of the traffic map.
+LOAD_DEGREES = 0.125
+#: Landings of this many last seconds are predicted from those before (a week).
+HELD_OUT_SECONDS = 604800
+#: Points needed at one distance and speed before their time to landing counts.
+ENOUGH_POINTS = 20
 
 
 def airborne_fixes(states: DataFrame) -> DataFrame:
-    """Airborne records with a usable position; 0/0 is a decoder fault."""
-    somewhere = (F.col("latitude") != 0) | (F.col("longitude") != 0)
-    return states.where(~F.col("on_ground") & valid_position("latitude", "longitude") & somewhere)
+    """Airborne records with a usable position."""
+    return states.where(~F.col("on_ground") & real_position())
 
 
 def close_encounters(states: DataFrame, km: float = SEPARATION_KM, metres: float = SEPARATION_METRES) -> DataFrame:
@@ -111,3 +117,71 @@ def profile_by_distance(points: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
     heights = [F.get("altitude", F.lit(i)).alias(f"altitude_p{p}") for i, p in enumerate((10, 50, 90))]
     return rows.select("distance_km", "points", "approaches", *heights, "velocity_p50", "vertical_rate_p50")
+
+
+def airspace_load(states: DataFrame, degrees: float = LOAD_DEGREES) -> DataFrame:
+    """Airborne records and aircraft in each cell of the map, with the most
+    aircraft there within one minute and the first minute that had so many.
+
+    Everything rests on one count per cell, minute and aircraft, so a busy cell
+    costs no task more than its share."""
+    corner = lambda column: (F.floor(F.col(column) / degrees) * degrees).cast("double")
+    cell = ["cell_south", "cell_west"]
+    minute = F.col("snapshot_time") - F.pmod("snapshot_time", F.lit(60))
+    seen = (
+        airborne_fixes(states).groupBy(corner("latitude").alias("cell_south"), corner("longitude").alias("cell_west"), minute.alias("minute"), "icao24")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    aircraft = seen.groupBy(*cell, "icao24").agg(F.sum("records").alias("records"))
+    totals = aircraft.groupBy(*cell).agg(F.sum("records").alias("records"), F.count("icao24").alias("aircraft"))
+    minutes = seen.groupBy(*cell, "minute").agg(F.count("icao24").alias("at_once"))
+    peaks = minutes.groupBy(*cell).agg(F.max(F.struct("at_once", (-F.col("minute")).alias("before"))).alias("peak"))
+    return totals.join(peaks, cell).select(
+        *cell, "records", "aircraft", F.col("peak.at_once").alias("peak_aircraft"), (-F.col("peak.before")).alias("peak_minute")
+    )
+
+
+def deviations(points: DataFrame, keys: list[str]) -> DataFrame:
+    """How far the airborne points of each approach lie from the usual altitude
+    and speed, the medians over all approaches at that whole kilometre."""
+    points = points.where(~F.col("on_ground")).withColumn("km", F.floor("distance_km"))
+    for measure in ("baro_altitude", "velocity"):
+        usual = exact_medians(points, ["km"], measure).select("km", F.col("median").alias(f"usual_{measure}"))
+        points = points.join(usual, "km", "left")
+    off = lambda measure: F.nanvl(F.col(measure) - F.col(f"usual_{measure}"), F.lit(None).cast("double"))
+    altitude = off("baro_altitude")
+    most = lambda amount: F.when(F.max(amount).isNotNull(), F.greatest(F.max(amount), F.lit(0.0)))
+    return points.groupBy(*keys).agg(
+        F.avg(F.abs(altitude)).alias("altitude_deviation"),
+        F.avg(F.abs(off("velocity"))).alias("velocity_deviation"),
+        most(altitude).alias("most_above"),
+        most(-altitude).alias("most_below"),
+    )
+
+
+def forecast_landings(points: DataFrame, held_out: int = HELD_OUT_SECONDS, enough: int = ENOUGH_POINTS) -> DataFrame:
+    """The airborne points of the latest approaches with the seconds each still
+    needed to land, and the seconds predicted from the approaches that landed
+    more than ``held_out`` seconds before the last one.
+
+    A prediction is the median time to landing of earlier points at the same whole
+    kilometre and about the same speed (steps of 10 m/s); with fewer than ``enough``
+    of them or no speed, of those at the same kilometre; failing that, of all.
+    It uses nothing but the point itself and the earlier approaches."""
+    points = points.where(~F.col("on_ground")).select(
+        "*",
+        (F.col("detected_landing_time") - F.col("snapshot_time")).alias("seconds_to_landing"),
+        F.floor("distance_km").alias("km"),
+        F.floor(F.nanvl("velocity", F.lit(None).cast("double")) / 10).alias("pace"),
+    )
+    split = points.agg(F.max("detected_landing_time") - held_out).first()[0]
+    landed = F.col("detected_landing_time") <= F.lit(split).cast("bigint")
+    learned = points.where(landed)
+    typical = lambda *keys: exact_medians(learned, keys, "seconds_to_landing", step=1.0)
+    by_pace = typical("km", "pace").where(F.col("values") >= enough).select("km", "pace", F.col("median").alias("at_pace"))
+    by_km = typical("km").select("km", F.col("median").alias("at_km"))
+    overall = typical().agg(F.max("median")).first()[0]
+    return (
+        points.where(~landed).join(by_pace, ["km", "pace"], "left").join(by_km, "km", "left")
+        .withColumn("predicted_seconds", F.coalesce("at_pace", "at_km", F.lit(overall).cast("double")))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.functions.columns import (
@@ -14,7 +14,12 @@ from touchdown.functions.columns import (
     epoch_to_timestamp,
     sentinel_to_null,
 )
-from touchdown.schemas import ANALYTICAL_COLUMNS, MEASURES, SENTINEL
+from touchdown.schemas import ANALYTICAL_COLUMNS, MEASURE_FIELDS, MEASURES, SENTINEL
+
+#: Measures that change steadily enough to be estimated between two hours, and how many
+#: hours those may lie apart.
+ESTIMATED_MEASURES = ["intensidadeVentoKM", "temperatura", "radiacao", "intensidadeVento", "humidade", "pressao"]
+SPAN_HOURS = 6
 
 
 def earliest_observations(entries: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -125,13 +130,13 @@ def sentinel_counts(weather: DataFrame) -> DataFrame:
     return long.select("airport", "r.measure", "r.sentinels", "r.present")
 
 
-def missing_hours(weather: DataFrame, airports: DataFrame) -> DataFrame:
+def every_hour(weather: DataFrame, airports: DataFrame) -> DataFrame:
     """(airport, weather_time) for every airport and whole UTC hour between the
-    first and last weather_time of the table with no weather row.
+    first and last weather_time of the table.
 
     Only the two period bounds reach the driver.  Each airport row then expands
     to its days and each day to its hours, so no row or task holds the whole
-    period; an anti-join removes the hours that have weather."""
+    period."""
     bounds = weather.agg(
         F.min(F.unix_seconds("weather_time")).alias("lo"),
         F.max(F.unix_seconds("weather_time")).alias("hi"),
@@ -144,7 +149,7 @@ def missing_hours(weather: DataFrame, airports: DataFrame) -> DataFrame:
     if lo > hi:
         return spark.createDataFrame([], "airport string, weather_time timestamp")
     day = F.col("day").cast("bigint")
-    hours = (
+    return (
         airports.select("airport")
         .distinct()
         .select("airport", F.explode(F.sequence(F.lit(lo // 86400), F.lit(hi // 86400))).alias("day"))
@@ -160,8 +165,51 @@ def missing_hours(weather: DataFrame, airports: DataFrame) -> DataFrame:
         )
         .select("airport", F.timestamp_seconds("h").alias("weather_time"))
     )
+
+
+def missing_hours(weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """The hours of ``every_hour`` for which an airport has no weather row."""
     present = weather.select("airport", "weather_time")
-    return hours.join(present, ["airport", "weather_time"], "left_anti")
+    return every_hour(weather, airports).join(present, ["airport", "weather_time"], "left_anti")
+
+
+def complete_weather(captures: DataFrame, feed: DataFrame, airports: DataFrame, span_hours: int = SPAN_HOURS) -> DataFrame:
+    """One row per airport and hour of the covered period, each measure taken from
+    ``captures``, else from ``feed``, else estimated on the straight line between
+    the nearest hours that have it, if those are at most ``span_hours`` apart.
+
+    ``from_feed`` and ``estimated`` count the measures filled each way.  A wind
+    direction class or an amount of rain is never estimated.  The windows look
+    only a few rows around an hour, in one partition per airport that grows with
+    the period, not with the number of documents."""
+    keys = ["airport", "weather_time"]
+    whole_hour = F.unix_micros("weather_time") % 3_600_000_000 == 0
+    captures, feed = (clean_sentinels(t).where(whole_hour).join(airports.select("airport").distinct(), "airport", "left_semi") for t in (captures, feed))
+    hours = every_hour(captures.select(*keys).unionAll(feed.select(*keys)), airports)
+    rows = hours.join(captures.select(*keys, *MEASURES), keys, "left")
+    rows = rows.join(feed.select(*keys, *(F.col(m).alias(f"feed_{m}") for m in MEASURES)), keys, "left")
+
+    by_hour = Window.partitionBy("airport").orderBy("weather_time")
+    before, after = by_hour.rowsBetween(1 - span_hours, -1), by_hour.rowsBetween(1, span_hours - 1)
+    now = F.unix_seconds("weather_time")
+    for m in ESTIMATED_MEASURES:
+        known = F.coalesce(m, f"feed_{m}")
+        point = F.when(known.isNotNull(), F.struct(now.alias("t"), known.alias("v")))
+        rows = rows.withColumns({f"earlier_{m}": F.last(point, True).over(before), f"later_{m}": F.first(point, True).over(after)})
+
+    def estimate(m: str) -> Column:
+        if m not in ESTIMATED_MEASURES:
+            return F.lit(None)
+        (t0, v0), (t1, v1) = ((F.col(f"{side}_{m}.t"), F.col(f"{side}_{m}.v")) for side in ("earlier", "later"))
+        return F.when(t1 - t0 <= span_hours * 3600, v0 + (v1 - v0) * (now - t0) / (t1 - t0))
+
+    count = lambda conditions: sum((c.cast("bigint") for c in conditions), F.lit(0).cast("bigint"))
+    return rows.select(
+        *keys,
+        *(F.coalesce(F.col(m), F.col(f"feed_{m}"), estimate(m)).cast(t).alias(m) for m, t in MEASURE_FIELDS),
+        count(F.col(m).isNull() & F.col(f"feed_{m}").isNotNull() for m in MEASURES).alias("from_feed"),
+        count(F.coalesce(m, f"feed_{m}").isNull() & estimate(m).isNotNull() for m in MEASURES).alias("estimated"),
+    )
 
 
 def revisions(entries: DataFrame, order: Sequence[str] = ("file_name",), kept: str = "file_name") -> DataFrame:

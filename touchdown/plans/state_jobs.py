@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.operators import quality
+from touchdown.operators.cleaning import judged_states
 from touchdown.operators.layout import by_place, search_costs
 from touchdown.plans import inputs
 from touchdown.schemas import POLL_BOX
@@ -23,6 +24,17 @@ def build_states(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_and_read("states", flatten_states(parsed))
 
 
+def clean_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The state table with one plausible record per aircraft and poll time;
+    repeats, conflicting reports and impossible positions go to the quarantine
+    table with their reason."""
+    states = inputs.aircraft_states(spark, folder)
+    judged = materialize(judged_states(states))
+    store = store_for(spark, folder, "clean_states")
+    store.write("states_quarantine", judged.where(F.col("reason").isNotNull()))
+    return store.write_and_read("clean_states", judged.where(F.col("reason").isNull()).select(*states.columns))
+
+
 def validate_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored poll document that fails a check, with the first failure."""
     return (

@@ -41,6 +41,19 @@ def feed_to_weather(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_and_read("feed_weather", table, sort_by=WEATHER_ORDER)
 
 
+def complete_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather of every airport without avoidable holes: the captures'
+    measures, then the station feed's, then estimates from neighbouring hours.
+    Rejected captures and responses are quarantined."""
+    store = store_for(spark, folder, "complete_weather")
+    captures, feed = inputs.parsed_captures(spark, folder), inputs.parsed_feed(spark, folder)
+    store.write("weather_quarantine", rejected_documents(captures, "file_name"))
+    store.write("feed_quarantine", rejected_documents(feed, "fetch_id"))
+    hourly = materialize(inputs.weather_from_captures(captures)), materialize(inputs.feed_weather(spark, folder, feed))
+    table = wx.complete_weather(*hourly, inputs.airports(spark, folder))
+    return store.write_and_read("complete_weather", table, sort_by=WEATHER_ORDER)
+
+
 def select_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Feed entries of the airports' stations, relabelled by airport code;
     unparseable responses are quarantined."""
