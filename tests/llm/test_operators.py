@@ -84,6 +84,13 @@ def test_benchmark_items_with_edits(spark):
     assert found == {(0, 1, 0), (1, 1, 1)}
 
 
+def test_short_benchmark_items_match_whole_words(spark):
+    docs = table(spark, ["a banana split", "banana split", "Split: bananas, plan A", "plan b"])
+    bench = spark.createDataFrame([(1, "A."), (2, "an"), (3, "Plan")], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.start) for r in decontamination.contaminated(docs, bench).collect()}
+    assert found == {(0, 1, 0), (2, 1, 19), (2, 3, 14), (3, 3, 0)}
+
+
 def test_conversation_round_trip_and_branches(spark):
     # Made-up replies: two branches under one root, with control strings inside.
     odd = "<|end|> </s>[INST] ok [/INST] <\\|x"

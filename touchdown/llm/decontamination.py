@@ -66,6 +66,11 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of a normalised text neither starts nor ends inside a word."""
+    return text[start - 1 : start] in ("", " ") and text[end : end + 1] in ("", " ")
+
+
 def occurrences(text: str, automaton: ahocorasick.Automaton, items: list[tuple[int, str]]) -> Iterator[tuple[int, int, int, int]]:
     """(item number, start, end, edits) of the best occurrence of each item in a
     normalised text."""
@@ -80,6 +85,8 @@ def occurrences(text: str, automaton: ahocorasick.Automaton, items: list[tuple[i
         verified = -1
         for place in sorted(places):
             if text.startswith(item, place) and place >= 0:
+                if not budget and not _whole_words(text, place, place + len(item)):
+                    continue
                 best = (0, place, place + len(item))
                 break
             if place <= verified:
@@ -141,7 +148,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared lower-cased, punctuation and white space taken as one space.  An
     item is found if some stretch of the document differs from it by at most
     one edit for every ``CHARACTERS_PER_EDIT`` characters; shorter items must
-    occur unchanged.  Returns doc_id, item_id, start and end (characters of the
+    occur unchanged, as whole words.  Returns doc_id, item_id, start and end (characters of the
     normalised text) and edits, for the best occurrence.  Null or empty texts
     and items match nothing; repeated rows give repeated matches; other columns
     are ignored.

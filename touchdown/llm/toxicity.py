@@ -33,9 +33,6 @@ STANDS_FOR = {
 _LETTERS = 27
 #: Labelled documents that the scores are learned from, at most; by hash of the id.
 MAX_LABELLED = 30_000
-#: How sure a word must be to count: twice the log-likelihood ratio against the
-#: share of toxic documents.
-SURE = 24.0
 #: Share of its documents that must be toxic for a term to count; weaker hints
 #: would add up in long texts.  Beginnings are shared by more words and need more.
 TELLING, TELLING_BEGINNING = 0.6, 0.95
@@ -158,11 +155,16 @@ def _count_terms(model, among):
 
 def toxic_terms(labelled: DataFrame, model) -> tuple[dict[str, float], float]:
     """Probability of being toxic for documents with each telling term, and for
-    any document.  ``labelled`` has text and toxic and is bounded."""
+    any document.  ``labelled`` has text and toxic and is bounded.
+
+    A term counts if its documents are as many times likelier under its own share
+    of toxic ones than under the general share as there are labelled documents:
+    the more texts, the more terms that look toxic by chance."""
     total = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
     share = (toxic + 0.5) / (toxic + clean + 1)
-    least = SURE / (2 * math.log(1 / share))
+    sure = math.log(max(toxic + clean, 1))
+    least = sure / math.log(1 / share)
 
     def count(label: int, among: set[str] | None) -> DataFrame:
         return labelled.where(F.col("toxic") == label).select("text").mapInArrow(_count_terms(model, among), "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
@@ -173,8 +175,8 @@ def toxic_terms(labelled: DataFrame, model) -> tuple[dict[str, float], float]:
     for term, n in often.items():
         other = elsewhere.get(term, 0)
         p = n / (n + other)
-        ratio = 2 * (n * math.log(p / share) + (other * math.log((1 - p) / (1 - share)) if other else 0))
-        if p >= max(share, TELLING_BEGINNING if term.endswith("-") else TELLING) and ratio >= SURE:
+        ratio = n * math.log(p / share) + (other * math.log((1 - p) / (1 - share)) if other else 0)
+        if p >= max(share, TELLING_BEGINNING if term.endswith("-") else TELLING) and ratio >= sure:
             known[term] = (n + share) / (n + other + 1)
     return known, share
 
