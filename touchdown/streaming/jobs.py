@@ -35,6 +35,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _spread(stream: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of every batch over all cores.  A batch is often a single
+    file, which one task would read and work through alone."""
+    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def _poll_documents(files: DataFrame) -> DataFrame:
+    """The parsed poll documents of a stream, without their text.
+
+    They leave a generator, which no filter passes: Spark would otherwise move
+    a filter on them below the parsing, and parse every document again for it."""
+    parsed = parse_snapshot_files(_spread(files, "file_name")).drop("body")
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+
+
 def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append", available_now: bool = True):
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
@@ -60,7 +75,7 @@ def run_states_stream(files: DataFrame, store: TableStore, checkpoint: str) -> D
         flatten_states(parsed).write.mode("overwrite").parquet(f"{store.path('stream_states')}/batch={batch_id}")
         parsed.unpersist()
 
-    _run(files, checkpoint, handle)
+    _run(_spread(files, "file_name"), checkpoint, handle)
     return spark.read.parquet(store.path("stream_states")).drop("batch")
 
 
@@ -79,7 +94,7 @@ def run_weather_stream(captures: DataFrame, store: TableStore, checkpoint: str)
     of the smallest file name seen so far, in the checkpointed state store;
     each batch merges the changed keys into the stored table."""
     spark = captures.sparkSession
-    entries = weather_entries(parse_weather_documents(captures), keep=["file_name"])
+    entries = weather_entries(parse_weather_documents(_spread(captures, "file_name")), keep=["file_name"])
     candidates = (
         entries.where(~F.col("observation_null") & F.col("weather_time").isNotNull())
         .groupBy("airport", "weather_time")
@@ -136,7 +151,7 @@ def run_profile_stream(files: DataFrame, store: TableStore, checkpoint: str) ->
     partial counters, plus one row counting the polls; the exact profile is
     their sum and the number of aircraft rows."""
     spark = files.sparkSession
-    parsed = parse_snapshot_files(files).where(F.col("accepted"))
+    parsed = _poll_documents(files).where(F.col("accepted"))
     rows = parsed.select(F.posexplode_outer("states").alias("pos", "s")).select("pos", "s.*")
     real = F.col("pos").isNotNull()
     g = F.col("on_ground")
