@@ -5,6 +5,8 @@ import pytest
 from touchdown.sources.snapshots import parse_snapshot_files
 from touchdown.streaming import jobs
 
+AIRPORTS = [("LIS", 38.7742, -9.1342)], "airport string, latitude double, longitude double"
+
 
 class Planned(Exception):
     """Carries the rows that a job would have streamed."""
@@ -30,3 +32,7 @@ def _check_documents(spark, monkeypatch, job, *args):
 
 def test_profile_parses_on_all_cores_and_once(spark, monkeypatch):
     _check_documents(spark, monkeypatch, jobs.run_profile_stream)
+
+
+def test_density_parses_on_all_cores_and_once(spark, monkeypatch):
+    _check_documents(spark, monkeypatch, jobs.run_density_stream, spark.createDataFrame(*AIRPORTS))

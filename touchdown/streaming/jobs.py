@@ -123,7 +123,7 @@ def run_density_stream(files: DataFrame, airports: DataFrame, store: TableStore,
     """Running airborne counts per airport and radius over a stream of poll
     documents.  The counts are kept in the checkpointed state; every batch
     stores them anew, a few rows."""
-    states = flatten_states(parse_snapshot_files(files).drop("body"))
+    states = flatten_states(_poll_documents(files))
     counts = proximity(states, airports, keep=()).groupBy("airport", "radius_km").agg(F.count(F.lit(1)).alias("records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
