@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from touchdown.plans import inputs, state_jobs, weather_jobs
 from touchdown.schemas import MEASURES, STATE_NAMES
-from touchdown.sources.captures import relabelled_feed_documents
+from touchdown.sources.captures import relabelled_feed_documents, write_documents
 from touchdown.sources.snapshots import flatten_states, parse_snapshot_files
 from touchdown.sources.tables import read_capture_folder
 from touchdown.sources.weather_docs import parse_weather_documents
@@ -66,3 +66,15 @@ def test_feed_documents_keep_empty_responses_and_fetch_order(spark, tmp_path):
     airports = spark.createDataFrame([("s1", "LIS")], "station_id string, airport string")
     rows = relabelled_feed_documents(parse_weather_documents(df), airports).orderBy("name").collect()
     assert [(r.fetch_id, r.hours) for r in rows] == [(1, 0), (9, 1), (10, 1)]
+
+
+def test_stored_documents_take_a_small_part_of_their_text(spark, tmp_path):
+    # Made-up documents that, like real ones, repeat their field names.
+    docs = spark.range(20).selectExpr("concat('doc_', id) name", "'20260801' capture_day", "concat('[', repeat(concat('{\"altitude\": ', id, '}, '), 500), '{}]') document")
+    target = tmp_path / "docs"
+    write_documents(docs.where("name < 'doc_2'"), str(target))
+    write_documents(docs, str(target))
+    back = read_capture_folder(spark, str(target), glob="*.txt", one_per_line=True)
+    assert sorted((r.file_name, r.body) for r in back.collect()) == sorted((f"{r.name}.json", r.document) for r in docs.collect())
+    text = docs.selectExpr("sum(length(document))").first()[0]
+    assert sum(f.stat().st_size for f in target.rglob("*.txt*")) < text / 10

@@ -184,6 +184,7 @@ def write_snapshot_captures(spark: SparkSession, folder: str, target: str | None
     before is not written again.  The states job reads them back.  Returns label,
     snapshot_time and aircraft_count per document."""
     target = target or store_for(spark, folder, "captures").path("snapshots")
-    docs = materialize(snapshot_documents(pack_snapshots(inputs.aircraft_states(spark, folder))))
+    # The typed envelopes are kept, a fraction of the size of their JSON text.
+    docs = snapshot_documents(materialize(pack_snapshots(inputs.aircraft_states(spark, folder))))
     write_documents(docs, target)
     return docs.select("label", "snapshot_time", "aircraft_count")

@@ -1,7 +1,8 @@
 """Writing raw capture documents.
 
-Documents are appended as lines ``<name><tab><JSON text>``, in files under a
-folder per UTC day.  A name is written once: a run that is repeated, or goes on
+Documents are appended as lines ``<name><tab><JSON text>``, in gzip files under
+a folder per UTC day: the text of a document repeats its field names for every
+state, and takes a small part of its size when compressed.  A name is written once: a run that is repeated, or goes on
 after a failure, adds only the documents that are missing.
 ``read_capture_folder`` reads them back, one row per document with its name.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.schemas import STATE_NAMES
-from touchdown.sources.store import folder_exists
+from touchdown.sources.store import folder_exists, materialize
 
 
 def utc_label(epoch_seconds: str) -> F.Column:
@@ -32,9 +33,14 @@ def write_documents(docs: DataFrame, target: str) -> None:
     if folder_exists(spark, target):
         days = [row[0] for row in docs.select("capture_day").distinct().collect()]
         stored = spark.read.schema("value string, capture_day string").text(target).where(F.col("capture_day").isin(days))
-        docs = docs.join(stored.select(F.substring_index("value", "\t", 1).alias("name")), "name", "left_anti")
+        names = stored.select(F.substring_index("value", "\t", 1).alias("name"))
+        # Found by name alone, so that no document travels to be compared.
+        missing = materialize(docs.select("name").join(names, "name", "left_anti").withColumnRenamed("name", "missing"))
+        if missing.isEmpty():
+            return
+        docs = docs.join(missing, F.col("name").eqNullSafe(F.col("missing")), "left_semi")
     lines = docs.select("capture_day", F.concat("name", F.lit("\t"), "document").alias("value"))
-    lines.write.mode("append").partitionBy("capture_day").text(target)
+    lines.write.mode("append").partitionBy("capture_day").text(target, compression="gzip")
 
 
 def snapshot_documents(envelopes: DataFrame) -> DataFrame:

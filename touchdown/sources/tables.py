@@ -16,9 +16,11 @@ def read_capture_folder(spark: SparkSession, path: str, glob: str = "*.json", on
     file's modification time) and body.
 
     A capture is a whole file, named by it, or with ``one_per_line`` a line that
-    starts with its name and a tab, as ``write_documents`` stores them.  Whole
+    starts with its name and a tab, as ``write_documents`` stores them; files of
+    such lines may be compressed, with .gz after the name that ``glob`` asks for.  Whole
     files cannot be split, so each is one task input; keep them small and compact
     them into tables early."""
+    glob = f"{{{glob},{glob}.gz}}" if one_per_line else glob
     files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(path, wholetext=not one_per_line)
     name, body = F.col("_metadata.file_name"), F.col("value")
     if one_per_line:
