@@ -1,8 +1,11 @@
-"""Stream jobs share the work of a batch among all cores and parse a document once."""
+"""Stream jobs share the work of a batch among all cores, parse a document once,
+and keep growing state out of memory."""
 
 import pytest
 
+from touchdown.plans.incremental import FILES_A_DAY
 from touchdown.sources.snapshots import parse_snapshot_files
+from touchdown.sources.store import TableStore
 from touchdown.streaming import jobs
 
 AIRPORTS = [("LIS", 38.7742, -9.1342)], "airport string, latitude double, longitude double"
@@ -36,3 +39,20 @@ def test_profile_parses_on_all_cores_and_once(spark, monkeypatch):
 
 def test_density_parses_on_all_cores_and_once(spark, monkeypatch):
     _check_documents(spark, monkeypatch, jobs.run_density_stream, spark.createDataFrame(*AIRPORTS))
+
+
+def test_approaches_keep_points_on_disk_and_few_files(spark, tmp_path):
+    # Made-up landings of 40 aircraft on two days.
+    place = ["38.77D latitude", "-9.13D longitude", "100D baro_altitude", "50D velocity", "-1D vertical_rate"]
+    track = ["id record_id", "86400 * (id % 2) + 60 * (id div 80) snapshot_time", "concat('a', id div 2 % 40) icao24", "'ONE' callsign"]
+    states = spark.range(0, 160, 1, 1).selectExpr(*track, "id >= 80 on_ground", *place)
+    states.write.parquet(str(tmp_path / "input"))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    stream = jobs.file_stream(spark, str(tmp_path / "input"), states.schema)
+    got = jobs.run_approaches_stream(stream, spark.createDataFrame(*AIRPORTS), TableStore(spark, str(tmp_path / "tables")), str(tmp_path / "checkpoint"))
+    assert got.count() == 80 and got.where("points = 2 and landing_time % 86400 = 60").count() == 80
+    assert spark.conf.get(setting, None) == before
+    assert not [*(tmp_path / "checkpoint/state").rglob("*.delta")]
+    files = [len([*day.glob("*.parquet")]) for day in (tmp_path / "tables/track_hours").rglob("day=*")]
+    assert len(files) == 2 and max(files) <= FILES_A_DAY
