@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.llm import decontamination, exact_dedup, mixing, quality, similarity_join
-from touchdown.llm.scratch import Scratch
+from touchdown.llm.scratch import Scratch, sent_if_small
 
 
 def _key() -> Column:
@@ -28,8 +28,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose key is the doc_id of a row of ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_key")).distinct(), _key() == F.col("dropped_key"), "left_anti")
+    """``docs`` without those whose key is the doc_id of a row of ``dropped``.
+
+    The keys are written first: once counted, they can go to the texts, which
+    would otherwise all be shuffled to meet them."""
+    keys = Scratch(docs.sparkSession, "dropped").keep("keys", dropped.select(F.col("doc_id").alias("dropped_key")).distinct())
+    return docs.join(sent_if_small(keys, keys.count()), _key() == F.col("dropped_key"), "left_anti")
 
 
 def _surplus(docs: DataFrame, copies: DataFrame, best: Column) -> DataFrame:

@@ -9,6 +9,8 @@ from touchdown.sources.store import scratch_folder
 
 #: Rows of one or two numbers each that every executor may be sent: some 32 MB.
 SENT_ROWS = 1_000_000
+#: Makes Spark delete the shuffle files of a query once it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def sent_if_small(keys: DataFrame, rows: int) -> DataFrame:
@@ -21,7 +23,8 @@ class Scratch:
     """Writes intermediate tables as Parquet beside the session's checkpoints.
 
     A written table cuts the lineage: after a lost executor, later steps
-    restart from it.  ``drop`` removes a table once nothing reads it any more,
+    restart from it, so what was shuffled to make it is deleted at once, not when
+    the session happens to collect garbage.  ``drop`` removes a table once nothing reads it any more,
     so that a job holds only what it still needs.
     """
 
@@ -33,7 +36,12 @@ class Scratch:
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         if name in self._names:
             raise ValueError(f"{name} was written before")
-        df.write.parquet(f"{self.root}/{name}")
+        before = self.spark.conf.get(CLEANUP, "false")
+        self.spark.conf.set(CLEANUP, "true")
+        try:
+            df.write.parquet(f"{self.root}/{name}")
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         self._names.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 

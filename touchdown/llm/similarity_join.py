@@ -9,8 +9,10 @@ accordingly more before their sets are compared.
 Links are transitive in the result, so pairs that are already in one class are
 never compared.  Each shared shingle first links its documents to a few leaders,
 those with the fewest rarer shingles; the classes found so far then leave fewer pairs for the next round,
-which takes many times as many leaders, until no pair is left.  The texts of
-documents that may have pairs are set aside once, one per distinct set.
+which takes many times as many leaders, until no pair is left.  Most shingles
+stand in one set only; a filter drops them before anything is sorted by shingle,
+and another finds the texts whose whole sets are to be compared, so that no text
+is copied or moved.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchdown.llm.key_filter import key_filter, may_hold
 from touchdown.llm.scratch import Scratch, sent_if_small
 from touchdown.llm.words import ngram_hashes, signed, utf8, word_hashes
 
@@ -124,15 +127,34 @@ def _prefixes(n: int, percent: int, sketch):
     return prefixes
 
 
-def _sets(n: int):
-    """Whole sets; texts that share only an id with the one wanted are left out."""
+def _postings(shared):
+    """Shingles of the prefixes that may stand in several, with their places."""
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("prefix").value_lengths().to_numpy()
+            tokens = batch.column("prefix").flatten().to_numpy()
+            places = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            kept = np.flatnonzero(may_hold(shared.value, tokens))
+            rows = np.repeat(np.arange(len(lengths)), lengths)[kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places[kept].astype(np.int32)), pa.array(tokens[kept]), *(batch.column(c).take(pa.array(rows)) for c in ("node", "size"))],
+                ["position", "token", "node", "size"],
+            )
+
+    return postings
+
+
+def _sets(n: int, wanted):
+    """Whole sets of the documents whose ids may be ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("doc_id").is_valid())
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy())))
             found = [shingles(t.as_py(), n).tobytes() for t in utf8(batch.column("text"))]
             nodes = signed(np.array([xxhash.xxh3_64_intdigest(s) for s in found], np.uint64))
-            whole = pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "set"])
-            yield whole.filter(pa.array(nodes == batch.column("node").to_numpy()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(nodes), pa.array(found, pa.binary())], ["doc_id", "node", "set"])
 
     return sets
 
@@ -204,15 +226,18 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     scratch = Scratch(spark, "similar")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = scratch.keep("profiles", texts.mapInArrow(_profile(n), "doc_id bigint, n_shingles bigint, node bigint, part int, counts binary"))
-    sizes = profiles.where("part is null").select("doc_id", "n_shingles", "node")
-    sketch = spark.sparkContext.broadcast(_sketch(profiles))
+    sizes = scratch.keep("sizes", profiles.where("part is null").select("doc_id", "n_shingles", "node"))
+    counts = _sketch(profiles)
+    scratch.drop("profiles")
+    sketch = spark.sparkContext.broadcast(counts)
 
     # Shingles that stand in the prefixes of several different sets.
     prefixes = scratch.keep("prefixes", texts.mapInArrow(_prefixes(n, percent, sketch), "node bigint, size int, prefix array<bigint>"))
     basic = F.slice("prefix", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)
-    postings = prefixes.select(F.posexplode(basic).alias("position", "token"), "node", "size")
-    shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
-    met = scratch.keep("met", postings.join(shared, "token", "left_semi").distinct())
+    basic = prefixes.select("node", "size", basic.alias("prefix"))
+    several = key_filter(basic.select("prefix"), int(counts.sum(dtype=np.int64)) * (100 - percent) // 100, repeated=True)
+    several = spark.sparkContext.broadcast(several)
+    met = scratch.keep("met", basic.mapInArrow(_postings(several), "position int, token bigint, node bigint, size int").distinct())
     # Members of a bucket stand in levels by how early the shingle comes in their
     # set, and by hash within a level.  Of many edited copies of a text, the least
     # edited have the fewest shingles of their own before it, so they lead.
@@ -222,7 +247,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     levels = levels.select(
         "token", "level", "peers", F.sum("peers").over(in_bucket).alias("members"),
         (F.sum("peers").over(in_bucket.orderBy("level")) - F.col("peers")).alias("ahead"),
-    )
+    ).where("members > 1")
     place = (F.col("ahead") + F.col("peers") * (F.xxhash64("node").cast("double") / 2.0**64 + 0.5)).alias("place")
     met = scratch.keep("buckets", met.withColumn("level", level).join(levels, ["token", "level"]).select("token", "node", "size", "position", "members", place))
     scratch.drop("met")
@@ -235,9 +260,6 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     long = scratch.keep("long", prefixes.join(first, "node").dropDuplicates(["node"]).select("node", "size", "extra", "prefix"))
     scratch.drop("prefixes")
     crowded = first.count()
-    own_text = sent_if_small(first.select("node", F.col("doc_id").alias("first_id")), crowded)
-    chosen = texts.join(own_text, F.col("doc_id") == F.col("first_id")).select("node", "text")
-    chosen = scratch.keep("texts", chosen)
 
     labels, latest = first.select("node", F.col("doc_id").alias("label")), "candidates"
     for number in count():
@@ -263,14 +285,25 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         if pairs.isEmpty():
             continue
         # Whole sets, of the documents in these pairs only.
-        sets = scratch.keep(f"sets{number}", chosen.join(_nodes(pairs), "node", "left_semi").mapInArrow(_sets(n), "node bigint, set binary"))
+        own_text = scratch.keep(f"chosen{number}", first.join(_nodes(pairs), "node", "left_semi").select("node", "doc_id"))
+        chosen = own_text.count()
+        wanted = spark.sparkContext.broadcast(key_filter(own_text.select("doc_id"), chosen))
+        sets = texts.mapInArrow(_sets(n, wanted), "doc_id bigint, node bigint, set binary").join(sent_if_small(own_text, chosen), ["node", "doc_id"], "left_semi")
+        sets = scratch.keep(f"sets{number}", sets.select("node", "set"))
         whole = [sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab"]
-        links = scratch.keep(f"links{number}", sent_if_small(pairs, pairs.count()).join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint"))
-        scratch.drop(f"sets{number}", f"pairs{number}")
-        if not links.isEmpty():
-            latest = f"labels{number}"
-            labels = scratch.keep(latest, _classes(scratch, f"classes{number}", links, labels))
-    scratch.drop_others("profiles", latest)
+        # Each set meets one leader first; most of its other pairs are then within a class.
+        once = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        for turn, due in enumerate((once, pairs.join(once, ["a", "b"], "left_anti"))):
+            for x in "ab":
+                due = due.join(sent_if_small(labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")), crowded), x)
+            due = scratch.keep(f"due{number}-{turn}", due.where("label_a <> label_b").select("a", "b"))
+            links = sent_if_small(due, due.count()).join(whole[0], "a").join(whole[1], "b").mapInArrow(_verify(percent), "a bigint, b bigint")
+            links = scratch.keep(f"links{number}-{turn}", links)
+            if not links.isEmpty():
+                latest = f"labels{number}-{turn}"
+                labels = scratch.keep(latest, _classes(scratch, f"classes{number}-{turn}", links, labels))
+        scratch.drop(f"sets{number}", f"pairs{number}", f"chosen{number}")
+    scratch.drop_others("sizes", latest)
     # Sets without candidates are named by their own smallest document.
     own = sizes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("own")).where("own is not null")
     named = own.join(labels, "node", "left").select("node", F.coalesce("label", "own").alias("component_id"))
